@@ -1,0 +1,12 @@
+from receiptflow import jobs
+from receiptflow.operators import registry
+
+from tests.conftest import assert_same_rows
+
+
+def test_verify_receipts_matches_sql(spark, medium_dir):
+    assert_same_rows(jobs.verify_receipts(spark, medium_dir), registry.VERIFY_RECEIPTS_SQL, medium_dir)
+
+
+def test_verify_receipts_odd_tables(spark, odd_dir):
+    assert_same_rows(jobs.verify_receipts(spark, odd_dir), registry.VERIFY_RECEIPTS_SQL, odd_dir)
