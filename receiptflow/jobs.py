@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from receiptflow.operators import registry
+from receiptflow.constants import DEFAULT_AS_OF, DEFAULT_LTV
+from receiptflow.operators import finance, registry, reports, storage
+from receiptflow.operators.dedupe import first_per_key
+from receiptflow.plans import outputs
 from receiptflow.sources.tables import Ledger
 
-from receiptflow.constants import DEFAULT_AS_OF
-
 
 def verify_receipts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Ledger(spark, data_dir)
@@ -72,3 +73,108 @@ def receipt_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_lien_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.receipt_lien_flags(Ledger(spark, data_dir).dwr_receipts)
+
+
+# Storage and intake views.
+
+def tank_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return storage.tank_directory(t.tanks, t.custodians)
+
+
+def sorted_tanks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return storage.sorted_tanks(t.tanks, t.custodians)
+
+
+def custodian_tanks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return storage.custodian_tanks(t.tanks, t.custodians)
+
+
+def selectable_tanks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage.selectable_tanks(Ledger(spark, data_dir).tanks)
+
+
+def issuable_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return storage.issuable_lots(t.dairy_lots, t.entities, t.custodians)
+
+
+def entity_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_per_key(Ledger(spark, data_dir).entities, "entity_id")
+
+
+# Reports.
+
+def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return reports.dashboard_kpis(t.entities, t.custodians, t.tanks, t.dairy_lots, t.dwr_receipts)
+
+
+def licensed_custodians(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.licensed_custodians(Ledger(spark, data_dir).custodians)
+
+
+def status_worklists(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return reports.status_worklists(t.dairy_lots, t.dwr_receipts, t.sales_contracts, t.release_orders, t.disputes)
+
+
+def score_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.score_lots(Ledger(spark, data_dir).dairy_lots)
+
+
+def monthly_custodian_sla(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The monthly scorecard; when `output_dir` is given it is also written there as the
+    sla_coldchain table."""
+    t = Ledger(spark, data_dir)
+    sla = reports.monthly_custodian_sla(t.dairy_lots, t.dwr_receipts, t.disputes)
+    if output_dir is not None:
+        outputs.write_table(sla, output_dir, "sla_coldchain", partition_by=["month"])
+    return sla
+
+
+def duplicate_issue_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return reports.duplicate_issue_lots(t.dwr_receipts, t.dairy_lots)
+
+
+def release_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return reports.release_order_anomalies(t.release_orders, t.dwr_receipts)
+
+
+def custodian_collateral_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return reports.custodian_collateral_risk(t.custodians, t.dwr_receipts, t.dairy_lots)
+
+
+# Finance.
+
+def value_receipts(spark: SparkSession, data_dir: str, prices: DataFrame | None = None) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return finance.value_receipts(t.dwr_receipts, t.dairy_lots, t.entities, prices)
+
+
+def quote_advances(spark: SparkSession, data_dir: str, ltv=DEFAULT_LTV) -> DataFrame:
+    return finance.quote_advances(value_receipts(spark, data_dir), ltv)
+
+
+def advance_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return finance.advance_terms(Ledger(spark, data_dir).requests)
+
+
+def outstanding_advances(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return finance.outstanding_advances(t.advances, t.dwr_receipts, t.dairy_lots, as_of)
+
+
+def settlement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return finance.settlement_history(t.sales_contracts, t.advances)
+
+
+def owner_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return finance.owner_portfolio(t.dwr_receipts, t.dairy_lots, t.advances, t.disputes)

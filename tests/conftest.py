@@ -11,12 +11,12 @@ import time
 
 import pytest
 
+from receiptflow.schemas import LEDGER_TABLES
+from receiptflow.session import build_session
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from receiptflow.schemas import LEDGER_TABLES  # noqa: E402
-from receiptflow.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
