@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptflow.constants import DEFAULT_AS_OF, DEFAULT_LTV
-from receiptflow.operators import finance, registry, reports, storage
+from receiptflow.operators import audit, finance, registry, reports, storage
 from receiptflow.operators.dedupe import first_per_key
 from receiptflow.plans import outputs
 from receiptflow.sources.tables import Ledger
@@ -178,3 +178,45 @@ def settlement_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Ledger(spark, data_dir)
     return finance.owner_portfolio(t.dwr_receipts, t.dairy_lots, t.advances, t.disputes)
+
+
+# Audit log. Default parameters: the audit filter shows issued receipts, the search looks for the
+# largest cooperative hub, and the audit page lists receipt events.
+AUDIT_FILTER_EVENT_TYPE = "receipt_issued"
+AUDIT_SEARCH_PATTERN = "E-COOP-HUB-01"
+AUDIT_VIEW_ENTITY_TYPE = "dwr"
+
+
+def normalize_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The canonical audit table; written to `output_dir` as `audit_log` when given."""
+    events = audit.normalize_audit_log(Ledger(spark, data_dir).audit_events)
+    if output_dir is not None:
+        outputs.write_table(events, output_dir, "audit_log")
+    return events
+
+
+def audit_filter(spark: SparkSession, data_dir: str, event_type: str = AUDIT_FILTER_EVENT_TYPE,
+                 entity_type: str = audit.ALL) -> DataFrame:
+    return audit.audit_filter(Ledger(spark, data_dir).audit_events, event_type, entity_type)
+
+
+def audit_search(spark: SparkSession, data_dir: str, pattern: str = AUDIT_SEARCH_PATTERN) -> DataFrame:
+    return audit.audit_search(Ledger(spark, data_dir).audit_events, pattern)
+
+
+def audit_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.audit_facets(Ledger(spark, data_dir).audit_events)
+
+
+def audit_log_view(spark: SparkSession, data_dir: str, event_type: str = audit.ALL,
+                   entity_type: str = AUDIT_VIEW_ENTITY_TYPE, pattern: str = "") -> DataFrame:
+    return audit.audit_log_view(Ledger(spark, data_dir).audit_events, event_type, entity_type, pattern)
+
+
+def replay_receipt_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.replay_receipt_status(Ledger(spark, data_dir).audit_events)
+
+
+def receipt_status_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return audit.receipt_status_drift(t.dwr_receipts, t.audit_events)
