@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptflow.constants import DEFAULT_AS_OF, DEFAULT_LTV
-from receiptflow.operators import audit, finance, registry, reports, storage
+from receiptflow.operators import access, audit, finance, registry, reports, storage
 from receiptflow.operators.dedupe import first_per_key
 from receiptflow.plans import outputs
 from receiptflow.sources.tables import Ledger
@@ -220,3 +220,36 @@ def replay_receipt_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipt_status_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Ledger(spark, data_dir)
     return audit.receipt_status_drift(t.dwr_receipts, t.audit_events)
+
+
+# Access: actors, roles, validation, visibility, ids and intake rules.
+
+def resolve_actors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return access.resolve_actors(t.requests, t.accounts)
+
+
+def authorize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return access.authorize_requests(t.requests, t.accounts)
+
+
+def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.validate_requests(Ledger(spark, data_dir).requests)
+
+
+def visible_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return access.visible_receipts(t.accounts, t.dwr_receipts)
+
+
+def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.assign_ids(Ledger(spark, data_dir).requests)
+
+
+def intake_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.intake_expiry(Ledger(spark, data_dir).requests)
+
+
+def screen_intakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.screen_intakes(Ledger(spark, data_dir).requests)
