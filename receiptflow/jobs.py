@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptflow.constants import DEFAULT_AS_OF, DEFAULT_LTV
-from receiptflow.operators import access, audit, finance, registry, reports, storage
+from receiptflow.operators import access, audit, finance, registry, reports, storage, workflows
 from receiptflow.operators.dedupe import first_per_key
 from receiptflow.plans import outputs
 from receiptflow.sources.tables import Ledger
@@ -253,3 +253,58 @@ def intake_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_intakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.screen_intakes(Ledger(spark, data_dir).requests)
+
+
+# Command workflows: each returns the per-request decisions; the new snapshots and audit events
+# are on the CommandResult of the operator (see plans.command_log for writing them).
+
+def assign_tanks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return workflows.assign_tanks(t.requests, t.tanks, t.accounts).decisions
+
+
+def intake_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return workflows.intake_lots(t.requests, t.tanks, t.custodians, t.entities, t.accounts, t.dairy_lots).decisions
+
+
+def issue_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return workflows.issue_receipts(t.requests, t.dairy_lots, t.entities, t.custodians, t.dwr_receipts,
+                                    t.accounts).decisions
+
+
+def create_advances(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return workflows.create_advances(t.requests, t.dwr_receipts, t.dairy_lots, t.entities, t.accounts,
+                                     t.advances).decisions
+
+
+def create_sale_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return workflows.create_sale_contracts(t.requests, t.dwr_receipts, t.accounts, t.sales_contracts).decisions
+
+
+def settle_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return workflows.settle_sales(t.requests, t.sales_contracts, t.advances, t.accounts, t.dwr_receipts).decisions
+
+
+def create_release_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return workflows.create_release_orders(t.requests, t.dwr_receipts, t.release_orders, t.accounts).decisions
+
+
+def confirm_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return workflows.confirm_releases(t.requests, t.release_orders, t.dwr_receipts, t.accounts).decisions
+
+
+def file_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return workflows.file_disputes(t.requests, t.dwr_receipts, t.accounts, t.disputes).decisions
+
+
+def resolve_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return workflows.resolve_disputes(t.requests, t.disputes, t.dwr_receipts, t.accounts).decisions

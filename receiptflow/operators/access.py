@@ -189,18 +189,18 @@ def visible_receipts(accounts: DataFrame, receipts: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) for the access jobs.
 _WS = r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_STRIP = "regexp_replace({c}, '^" + _WS.replace("{", "{{").replace("}", "}}") + "+|" + \
+STRIP_SQL_TEMPLATE = "regexp_replace({c}, '^" + _WS.replace("{", "{{").replace("}", "}}") + "+|" + \
     _WS.replace("{", "{{").replace("}", "}}") + "+$', '', 'g')"
-_ACTORS = f"""
+ACTORS_SQL_FRAGMENT = f"""
 SELECT u AS actor_username, role, entity_id AS actor_entity_id FROM (
-  SELECT {_STRIP.format(c='username')} AS u, role, entity_id,
-         row_number() OVER (PARTITION BY {_STRIP.format(c='username')} ORDER BY seq) AS rn FROM accounts) WHERE rn = 1
+  SELECT {STRIP_SQL_TEMPLATE.format(c='username')} AS u, role, entity_id,
+         row_number() OVER (PARTITION BY {STRIP_SQL_TEMPLATE.format(c='username')} ORDER BY seq) AS rn FROM accounts) WHERE rn = 1
 """
-_REQS = f"SELECT DISTINCT *, {_STRIP.format(c='username')} AS su FROM requests"
+_REQS = f"SELECT DISTINCT *, {STRIP_SQL_TEMPLATE.format(c='username')} AS su FROM requests"
 
-RESOLVE_ACTORS_SQL = f"""
+RESOLVEACTORS_SQL_FRAGMENT_SQL = f"""
 SELECT r.request_id, r.su AS username, a.role, a.actor_entity_id
-FROM ({_REQS}) r LEFT JOIN ({_ACTORS}) a ON a.actor_username = r.su
+FROM ({_REQS}) r LEFT JOIN ({ACTORS_SQL_FRAGMENT}) a ON a.actor_username = r.su
 """
 
 AUTHORIZE_REQUESTS_SQL = f"""
@@ -214,7 +214,7 @@ SELECT r.request_id, r.command, a.role,
             WHEN r.command = 'confirm_release' THEN a.role IN ('custodian', 'platform')
             WHEN r.command = 'resolve' THEN a.role IN ('platform', 'government')
             ELSE false END AS allowed
-FROM ({_REQS}) r LEFT JOIN ({_ACTORS}) a ON a.actor_username = r.su
+FROM ({_REQS}) r LEFT JOIN ({ACTORS_SQL_FRAGMENT}) a ON a.actor_username = r.su
 """
 
 VALIDATE_REQUESTS_SQL = """
@@ -263,7 +263,7 @@ FROM (SELECT DISTINCT request_id, antibiotic_test FROM requests WHERE command =
 """
 
 VISIBLE_RECEIPTS_SQL = f"""
-WITH a AS ({_ACTORS}),
+WITH a AS ({ACTORS_SQL_FRAGMENT}),
 r AS (SELECT receipt_id, owner_entity_id FROM (SELECT *, row_number() OVER (PARTITION BY receipt_id ORDER BY seq) rn
                                                FROM dwr_receipts) WHERE rn = 1)
 SELECT DISTINCT a.actor_username AS username, r.receipt_id FROM a JOIN r ON a.role = 'owner' AND r.owner_entity_id = a.actor_entity_id
