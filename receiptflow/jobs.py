@@ -7,12 +7,17 @@ moment at which registry checks are made when none is given.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptflow.constants import DEFAULT_AS_OF, DEFAULT_LTV
 from receiptflow.operators import access, audit, finance, registry, reports, storage, workflows
 from receiptflow.operators.dedupe import first_per_key
 from receiptflow.plans import outputs
+from receiptflow.schemas import LEDGER_TABLES
+from receiptflow.session import fresh_folder
+from receiptflow.sources import csv
 from receiptflow.sources.tables import Ledger
 
 
@@ -308,3 +313,22 @@ def file_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Ledger(spark, data_dir)
     return workflows.resolve_disputes(t.requests, t.disputes, t.dwr_receipts, t.accounts).decisions
+
+
+# CSV interchange.
+
+def export_ledger_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export all twelve ledger tables as headed CSV to a fresh folder (below the shared
+    checkpoint folder unless `output_dir` is given) and report the rows written per table."""
+    target = output_dir or fresh_folder(spark, "exports")
+    inside = os.path.commonpath([os.path.abspath(target), os.path.abspath(data_dir)]) == os.path.abspath(data_dir)
+    if inside:
+        raise ValueError("the export folder must not be the folder being read")
+    t = Ledger(spark, data_dir)
+    written = csv.export_ledger_csv({name: t.table(name) for name in LEDGER_TABLES}, target)
+    return spark.createDataFrame(written, "table string, rows bigint")
+
+
+def load_ledger_csv(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest a folder of headed CSV ledger files into typed tables (see sources.csv)."""
+    return csv.load_ledger_csv(spark, csv_dir, output_dir)

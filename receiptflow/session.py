@@ -7,6 +7,10 @@ measured the build side at run time, and so that skewed shuffle partitions are s
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -36,10 +40,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (spark.checkpoint.dir).
 
-    Jobs that cut lineage or keep streaming state write below it. It must be set on the cluster;
-    tests set their own.
+    Jobs that cut lineage, keep streaming state or write intermediate tables work below it. On a
+    cluster it must be set to a folder every executor can reach. A local session without it gets
+    a folder of its own, registered as the session's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root
+    root = tempfile.mkdtemp(prefix="receiptflow-checkpoints-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unused folder below the shared checkpoint folder."""
+    return os.path.join(checkpoint_root(spark), purpose, uuid.uuid4().hex)
