@@ -19,6 +19,7 @@ from receiptflow.schemas import LEDGER_TABLES
 from receiptflow.session import fresh_folder
 from receiptflow.sources import csv
 from receiptflow.sources.tables import Ledger
+from receiptflow.streaming import audit_stream, scan_stream, status_stream
 
 
 def verify_receipts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -332,3 +333,34 @@ def export_ledger_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 def load_ledger_csv(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest a folder of headed CSV ledger files into typed tables (see sources.csv)."""
     return csv.load_ledger_csv(spark, csv_dir, output_dir)
+
+
+# Streaming jobs, run to completion over the files present (availableNow) into fresh folders
+# below the shared checkpoint folder; each returns what its sink or state table holds.
+
+def stream_audit_log(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    run = fresh_folder(spark, "streams/audit_log")
+    q = audit_stream.start_audit_log_stream(spark, os.path.join(data_dir, "audit_events.parquet"),
+                                            os.path.join(run, "sink"), os.path.join(run, "checkpoint"),
+                                            max_files_per_trigger=max_files_per_trigger)
+    q.awaitTermination()
+    return spark.read.parquet(os.path.join(run, "sink"))
+
+
+def stream_receipt_status(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    run = fresh_folder(spark, "streams/receipt_status")
+    q = status_stream.start_status_stream(spark, os.path.join(data_dir, "audit_events.parquet"),
+                                          os.path.join(run, "state"), os.path.join(run, "checkpoint"),
+                                          max_files_per_trigger=max_files_per_trigger)
+    q.awaitTermination()
+    return status_stream.latest_status(spark, os.path.join(run, "state"), q.lastProgress["batchId"])
+
+
+def stream_verify_scans(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    run = fresh_folder(spark, "streams/verify_scans")
+    q = scan_stream.start_scan_stream(spark, os.path.join(data_dir, "requests.parquet"), t.dwr_receipts,
+                                      t.advances, t.disputes, os.path.join(run, "sink"),
+                                      os.path.join(run, "checkpoint"), max_files_per_trigger=max_files_per_trigger)
+    q.awaitTermination()
+    return spark.read.parquet(os.path.join(run, "sink"))
