@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from receiptflow.constants import DEFAULT_AS_OF, DEFAULT_LTV
 from receiptflow.operators import access, audit, finance, registry, reports, storage, workflows
 from receiptflow.operators.dedupe import first_per_key
-from receiptflow.plans import outputs
+from receiptflow.plans import command_log, outputs
 from receiptflow.schemas import LEDGER_TABLES
 from receiptflow.session import fresh_folder
 from receiptflow.sources import csv
@@ -364,3 +364,21 @@ def stream_verify_scans(spark: SparkSession, data_dir: str, max_files_per_trigge
                                       os.path.join(run, "checkpoint"), max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return spark.read.parquet(os.path.join(run, "sink"))
+
+
+# The whole command log.
+
+def run_request_log(spark: SparkSession, data_dir: str) -> command_log.LogResult:
+    t = Ledger(spark, data_dir)
+    return command_log.apply_request_log(t.requests, {name: t.table(name) for name in LEDGER_TABLES})
+
+
+def apply_request_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decisions of every request of the log, applied in seq order. With `output_dir`, the new
+    snapshots of every table (payments included) and the decisions are written there."""
+    result = run_request_log(spark, data_dir)
+    if output_dir is not None:
+        for name, df in result.tables.items():
+            outputs.write_table(df, output_dir, name)
+        outputs.write_table(result.decisions, output_dir, "request_decisions")
+    return result.decisions
