@@ -19,7 +19,7 @@ from receiptflow.schemas import LEDGER_TABLES
 from receiptflow.session import fresh_folder
 from receiptflow.sources import csv
 from receiptflow.sources.tables import Ledger
-from receiptflow.streaming import audit_stream, scan_stream, status_stream
+from receiptflow.streaming import audit_stream, request_stream, scan_stream, status_stream
 
 
 def verify_receipts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -382,3 +382,15 @@ def apply_request_log(spark: SparkSession, data_dir: str, output_dir: str | None
             outputs.write_table(df, output_dir, name)
         outputs.write_table(result.decisions, output_dir, "request_decisions")
     return result.decisions
+
+
+def stream_apply_requests(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The command stream applied batch by batch to the ledger snapshots; returns every decision."""
+    t = Ledger(spark, data_dir)
+    initial = {name: t.table(name) for name in LEDGER_TABLES if name != "requests"}
+    run = fresh_folder(spark, "streams/apply_requests")
+    q = request_stream.start_request_stream(spark, os.path.join(data_dir, "requests.parquet"), initial,
+                                            os.path.join(run, "state"), os.path.join(run, "checkpoint"),
+                                            max_files_per_trigger=max_files_per_trigger)
+    q.awaitTermination()
+    return request_stream.stream_decisions(spark, os.path.join(run, "state"))
