@@ -33,35 +33,46 @@ def lots_by_id(lots: DataFrame, *cols: str) -> DataFrame:
     return lots.select("lot_id", *[c for c in cols if c != "lot_id"]).distinct()
 
 
+def _receipt_facts(receipts: DataFrame, advances: DataFrame, disputes: DataFrame) -> DataFrame:
+    """One row per receipt id: its lowest-seq status and expiry, and how many active advances and
+    open disputes name it.
+
+    Receipt rows, active advances and open disputes are tagged and stacked, then aggregated once
+    by receipt id: a single shuffle, with partial aggregation on every task before it, so a receipt
+    named by very many rows costs one row per task in the exchange. Advances and disputes naming
+    no receipt are dropped (their group has no receipt row)."""
+    none_s, none_l, none_t = F.lit(None).cast("string"), F.lit(None).cast("long"), F.lit(None).cast("timestamp")
+    r = receipts.select("receipt_id", "seq", "status", "expiry_ts", F.lit(0).alias("adv"), F.lit(0).alias("dsp"))
+    a = advances.where(F.col("status") == "active").select("receipt_id", none_l.alias("seq"), none_s.alias("status"),
+                                                           none_t.alias("expiry_ts"), F.lit(1).alias("adv"),
+                                                           F.lit(0).alias("dsp"))
+    d = disputes.where(F.col("status") == "open").select("receipt_id", none_l.alias("seq"), none_s.alias("status"),
+                                                         none_t.alias("expiry_ts"), F.lit(0).alias("adv"),
+                                                         F.lit(1).alias("dsp"))
+    g = r.unionByName(a).unionByName(d).groupBy("receipt_id").agg(
+        F.min("seq").alias("__first_seq"),
+        F.min_by(F.struct("status", "expiry_ts"), "seq").alias("__cur"),
+        F.sum("adv").cast("bigint").alias("active_advances"),
+        F.sum("dsp").cast("bigint").alias("open_disputes"))
+    return g.where(F.col("__first_seq").isNotNull()).select(
+        "receipt_id", F.col("__cur.status").alias("status"), F.col("__cur.expiry_ts").alias("expiry_ts"),
+        "active_advances", "open_disputes")
+
+
 def receipt_encumbrances(receipts: DataFrame, advances: DataFrame, disputes: DataFrame) -> DataFrame:
-    """Per receipt: how many active advances and open disputes it carries.
-
-    Advances and disputes are pre-aggregated to one row per receipt before the join, so a receipt
-    with many of them costs one row in the shuffle."""
-    ids = receipts.select("receipt_id").distinct()
-    adv = (advances.where(F.col("status") == "active").groupBy("receipt_id")
-           .agg(F.count("advance_id").alias("active_advances")))
-    dsp = (disputes.where(F.col("status") == "open").groupBy("receipt_id")
-           .agg(F.count("dispute_id").alias("open_disputes")))
-    out = ids.join(adv, "receipt_id", "left").join(dsp, "receipt_id", "left")
-    n_adv = F.coalesce(F.col("active_advances"), F.lit(0)).cast("bigint")
-    n_dsp = F.coalesce(F.col("open_disputes"), F.lit(0)).cast("bigint")
-    return out.select("receipt_id", (n_adv > 0).alias("advance_active"), (n_dsp > 0).alias("open_dispute"),
-                      n_adv.alias("active_advances"), n_dsp.alias("open_disputes"))
+    """Per receipt: whether, and by how many, active advances and open disputes encumber it.
+    (Advance and dispute ids are unique, so counting rows counts distinct ids.)"""
+    f = _receipt_facts(receipts, advances, disputes)
+    return f.select("receipt_id", (F.col("active_advances") > 0).alias("advance_active"),
+                    (F.col("open_disputes") > 0).alias("open_dispute"), "active_advances", "open_disputes")
 
 
 def registry_flags(receipts: DataFrame, advances: DataFrame, disputes: DataFrame) -> DataFrame:
     """Current receipts with status, expiry and the two encumbrance flags; the basis of every
     verification (batch, per scan and streaming)."""
-    adv = advances.where(F.col("status") == "active").select("receipt_id").distinct() \
-        .withColumn("advance_active", F.lit(True))
-    dsp = disputes.where(F.col("status") == "open").select("receipt_id").distinct() \
-        .withColumn("open_dispute", F.lit(True))
-    cur = current_receipts(receipts).select("receipt_id", "status", "expiry_ts")
-    return (cur.join(adv, "receipt_id", "left").join(dsp, "receipt_id", "left")
-            .select("receipt_id", "status", "expiry_ts",
-                    F.coalesce("advance_active", F.lit(False)).alias("advance_active"),
-                    F.coalesce("open_dispute", F.lit(False)).alias("open_dispute")))
+    f = _receipt_facts(receipts, advances, disputes)
+    return f.select("receipt_id", "status", "expiry_ts", (F.col("active_advances") > 0).alias("advance_active"),
+                    (F.col("open_disputes") > 0).alias("open_dispute"))
 
 
 def expired_at(expiry: Column, as_of: Column) -> Column:
@@ -263,3 +274,52 @@ SELECT receipt_id, status, expired, advance_active, open_dispute,
        CASE WHEN NOT expired AND NOT open_dispute THEN 'VERIFIED' ELSE 'WARNING' END AS verdict
 FROM flags
 """
+
+_CURRENT_SQL = "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY receipt_id ORDER BY seq) AS rn FROM dwr_receipts) WHERE rn = 1"
+
+RECEIPT_ENCUMBRANCES_SQL = f"""
+WITH c AS ({_CURRENT_SQL}),
+a AS (SELECT receipt_id, count(DISTINCT advance_id) AS n FROM advances WHERE status = 'active' GROUP BY 1),
+d AS (SELECT receipt_id, count(DISTINCT dispute_id) AS n FROM disputes WHERE status = 'open' GROUP BY 1)
+SELECT c.receipt_id, coalesce(a.n, 0) > 0 AS advance_active, coalesce(d.n, 0) > 0 AS open_dispute,
+       coalesce(a.n, 0) AS active_advances, coalesce(d.n, 0) AS open_disputes
+FROM c LEFT JOIN a ON a.receipt_id = c.receipt_id LEFT JOIN d ON d.receipt_id = c.receipt_id
+"""
+
+FLAG_EXPIRED_SQL = f"""
+SELECT receipt_id, expiry_ts, coalesce(expiry_ts < TIMESTAMPTZ '2025-07-01 00:00:00+00', false) AS expired,
+       expiry_ts IS NULL AS expiry_unknown
+FROM ({_CURRENT_SQL})
+"""
+
+RECEIPT_LOTS_SQL = f"""
+SELECT c.receipt_id, c.lot_id, l.product_type, l.quantity_liters, l.created_at, l.status AS lot_status
+FROM ({_CURRENT_SQL}) c JOIN (SELECT DISTINCT lot_id, product_type, quantity_liters, created_at, status FROM dairy_lots) l
+  ON l.lot_id = c.lot_id
+"""
+
+RECEIPT_DOSSIERS_SQL = f"""
+WITH e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY entity_id ORDER BY seq) AS rn FROM entities) WHERE rn = 1),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY custodian_id ORDER BY seq) AS rn FROM custodians) WHERE rn = 1),
+l AS (SELECT DISTINCT lot_id, product_type, quantity_liters, expiry_ts FROM dairy_lots)
+SELECT c.receipt_id, c.status, c.lot_id, l.product_type, l.quantity_liters, l.expiry_ts AS lot_expiry_ts,
+       c.owner_entity_id, e.name AS owner_name, e.region AS owner_region, c.custodian_id,
+       k.name AS custodian_name, k.license_status AS custodian_license_status
+FROM ({_CURRENT_SQL}) c JOIN l ON l.lot_id = c.lot_id JOIN e ON e.entity_id = c.owner_entity_id
+     JOIN k ON k.custodian_id = c.custodian_id
+"""
+
+NORMALIZE_TIMESTAMPS_SQL = r"""
+WITH r AS (SELECT DISTINCT seq, receipt_id, issued_at FROM dwr_receipts),
+p AS (SELECT seq, receipt_id,
+             CASE WHEN regexp_full_match(issued_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|\+00:00|\+00:00Z)?')
+                  THEN CAST(regexp_replace(issued_at, '(Z|\+00:00Z?)$', '') || '+00:00' AS TIMESTAMPTZ) END AS issued_ts
+      FROM r)
+SELECT seq, receipt_id, issued_ts, strftime(issued_ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ') AS issued_at_z FROM p
+"""
+
+CHUNK_PAYLOADS_SQL = f"""
+WITH c AS (SELECT receipt_id, coalesce(qr_payload, '') AS p FROM ({_CURRENT_SQL}))
+SELECT receipt_id, CAST(i AS INTEGER) AS pos, substring(p, i * 90 + 1, 90) AS chunk
+FROM c, range(0, greatest(CAST(ceil(length(p) / 90.0) AS BIGINT), 1)) AS t(i)
+"""
