@@ -17,8 +17,9 @@ queue length is a running sum minus its running minimum (the Lindley recursion),
 settlement that finds the queue non-empty repays the j-th advance to arrive. The same running
 sums tell a scan whether an advance is active and a dispute open at that moment.
 
-Windows are partitioned by receipt (later ones by receipt and segment, which reuses the
-receipt partitioning without another shuffle), so the work spreads over receipts; lookups are
+The running values are computed per receipt with range partitioning on (receipt, seq), so a
+receipt holding a large share of the log is spread over many tasks (operators.running); the
+per-segment minima are grouped aggregates, partially computed before their shuffle; lookups are
 reduced to one row per id before they are joined.
 
 Objects created by the log (lots, receipts, advances, contracts, orders, disputes) get
@@ -27,7 +28,7 @@ deterministic ids and are appended to the snapshots. Commands address objects of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from receiptflow.constants import PLATFORM_ENTITY_ID
 from receiptflow.functions.ids import business_id
@@ -35,6 +36,7 @@ from receiptflow.functions.scans import scan_receipt_id
 from receiptflow.operators import workflows as wf
 from receiptflow.operators.dedupe import first_per_key
 from receiptflow.operators.ledger import append_rows, update_by_key
+from receiptflow.operators.running import running_by_key
 from receiptflow.session import fresh_folder
 from receiptflow.operators.registry import NO_ID, NOT_FOUND, VERIFIED, WARNING, current_receipts, scans_of
 
@@ -75,29 +77,34 @@ def receipt_status_timeline(rows: DataFrame, receipts: DataFrame) -> DataFrame:
     """status_before for every (receipt_id, seq, request_id, kind) row.
 
     kinds: advance, sell (eligible requests), resolve and the resets (accepted requests), and any
-    read-only kind (order_release, scan, end)."""
+    read-only kind (order_release, scan, end). The last reset before each row is a running
+    maximum per receipt (hot-key safe, see operators.running); the first resolution and the first
+    moves of each segment are grouped minima, partially aggregated before their shuffle."""
     initial = current_receipts(receipts.select("receipt_id", "status", "seq")) \
         .select("receipt_id", F.col("status").alias("initial_status"))
     t = rows.join(initial, "receipt_id", "left")
     reset_status = F.lit(None).cast("string")
     for kind, status in RESETS.items():
         reset_status = F.when(F.col("kind") == kind, F.lit(status)).otherwise(reset_status)
-    t = t.withColumn("reset_status", reset_status)
-    before = Window.partitionBy("receipt_id").orderBy("seq", "request_id").rowsBetween(Window.unboundedPreceding, -1)
-    t = t.withColumn("seg", F.coalesce(F.max(F.when(F.col("reset_status").isNotNull(), F.col("seq"))).over(before),
-                                       F.lit(-1).cast("long"))) \
-        .withColumn("s0", F.coalesce(F.last("reset_status", ignorenulls=True).over(before), F.col("initial_status")))
-    segment = Window.partitionBy("receipt_id", "seg")
-    t = t.withColumn("t_res", F.min(F.when(F.col("kind") == "resolve", F.col("seq"))).over(segment))
+    t = t.withColumn("reset_status", reset_status) \
+        .withColumn("reset_seq", F.when(F.col("reset_status").isNotNull(), F.col("seq")))
+    t = running_by_key(t, "receipt_id", ["seq", "request_id"], maxes=["reset_seq"])
+    t = t.withColumn("seg", F.coalesce(F.col("reset_seq_max_prev"), F.lit(-1).cast("long")))
+    resets = t.where(F.col("reset_status").isNotNull()).select(
+        "receipt_id", F.col("seq").alias("seg"), F.col("reset_status").alias("seg_status"))
+    t = t.join(resets, ["receipt_id", "seg"], "left") \
+        .withColumn("s0", F.coalesce(F.col("seg_status"), F.col("initial_status")))
+    keys = ["receipt_id", "seg"]
+    t = t.join(t.groupBy(*keys).agg(F.min(F.when(F.col("kind") == "resolve", F.col("seq"))).alias("t_res")), keys)
     a_start = F.when(F.col("s0") == "disputed", F.col("t_res")).when(F.col("s0") == "active", F.lit(-1))
     t = t.withColumn("a_start", a_start)
     moves = F.col("kind").isin("advance", "sell") & (F.col("seq") > F.col("a_start"))
-    t = t.withColumn("t1", F.min(F.when(moves, F.col("seq"))).over(segment)) \
-        .withColumn("kind1", F.min_by(F.col("kind"), F.when(moves, F.col("seq"))).over(segment))
+    t = t.join(t.groupBy(*keys).agg(F.min(F.when(moves, F.col("seq"))).alias("t1"),
+                                    F.min_by(F.col("kind"), F.when(moves, F.col("seq"))).alias("kind1")), keys)
     b_start = F.when(F.col("s0") == "advance_active", F.lit(-1)).when(F.col("kind1") == "advance", F.col("t1"))
     t = t.withColumn("b_start", b_start)
-    t = t.withColumn("t2", F.min(F.when((F.col("kind") == "sell") & (F.col("seq") > F.col("b_start")),
-                                        F.col("seq"))).over(segment))
+    sells = (F.col("kind") == "sell") & (F.col("seq") > F.col("b_start"))
+    t = t.join(t.groupBy(*keys).agg(F.min(F.when(sells, F.col("seq"))).alias("t2")), keys)
     x = F.col("seq")
     after_advance = F.when(F.col("t2").isNull() | (x <= F.col("t2")), F.lit("advance_active")) \
         .otherwise(F.lit("pending_sale"))
@@ -126,20 +133,20 @@ def queue_timeline(rows: DataFrame) -> DataFrame:
     """Running advance queue and open-dispute count per receipt.
 
     rows: receipt_id, seq, request_id, kind, q (+1 arrival, -1 settlement, 0 otherwise),
-    dq (+1 dispute filed, -1 resolved, 0 otherwise)."""
-    w = Window.partitionBy("receipt_id").orderBy("seq", "request_id")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    t = rows.withColumn("net", F.sum("q").over(upto)) \
-        .withColumn("low", F.least(F.lit(0).cast("long"), F.min("net").over(upto))) \
-        .withColumn("prev_low", F.least(F.lit(0).cast("long"), F.coalesce(F.min("net").over(prior), F.lit(0).cast("long")))) \
-        .withColumn("departures", F.sum(F.when(F.col("q") < 0, 1).otherwise(0)).over(upto)) \
-        .withColumn("arrivals", F.sum(F.when(F.col("q") > 0, 1).otherwise(0)).over(upto)) \
-        .withColumn("open_delta", F.sum("dq").over(upto))
+    dq (+1 dispute filed, -1 resolved, 0 otherwise). The queue length is the running sum of q
+    minus its running minimum (floored at 0); a settlement is served when the queue was not empty,
+    and the j-th served settlement takes the j-th arrival."""
+    r = rows.withColumn("dep", (F.col("q") < 0).cast("long")).withColumn("arr", (F.col("q") > 0).cast("long"))
+    t = running_by_key(r, "receipt_id", ["seq", "request_id"], sums=["q", "dq", "dep", "arr"])
+    zero = F.lit(0).cast("long")
+    t = t.withColumn("net", F.col("q_sum")) \
+        .withColumn("low", F.least(zero, F.col("q_low"))) \
+        .withColumn("prev_low", F.least(zero, F.coalesce(F.col("q_low_prev"), zero))) \
+        .withColumn("open_delta", F.col("dq_sum"))
     served = (F.col("q") < 0) & (F.col("net") >= F.col("prev_low"))
     return t.withColumn("served", served) \
-        .withColumn("serve_index", F.when(served, F.col("departures") + F.col("low"))) \
-        .withColumn("arrival_index", F.when(F.col("q") > 0, F.col("arrivals"))) \
+        .withColumn("serve_index", F.when(served, F.col("dep_sum") + F.col("low"))) \
+        .withColumn("arrival_index", F.when(F.col("q") > 0, F.col("arr_sum"))) \
         .withColumn("queue_after", F.col("net") - F.col("low"))
 
 
