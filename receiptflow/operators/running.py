@@ -1,11 +1,12 @@
 """Running aggregates per key in an order, safe for keys that hold a large share of the rows.
 
-A window partitioned by the key would put all rows of a hot key in one task. Here the rows are
-range-partitioned on (key, order), so a hot key's run is cut across several partitions; each
-partition computes its running values locally (a window per partition and key, bounded by the
-partition's size), and a summary with one row per (partition, key) carries the totals of earlier
-partitions into later ones. The summary is small (about one row per key plus one per partition
-boundary) and is combined with windows of its own.
+A window partitioned by the key would put all rows of a hot key in one task. Here each key's run
+is cut into blocks of the first order column (a sequence number): block = order // block_width.
+Rows are distinct in that column, so a block never holds more than block_width rows, however
+large the key. Each (key, block) computes its running values locally, and a summary with one row
+per (key, block) carries the totals of earlier blocks into later ones; a hot key only has as many
+summary rows as it has blocks. Blocks are a pure function of the row, so a recomputed task lands
+every row in the same block.
 
 Supported per row, in the key's order:
 * `<c>_sum`: running sum of column c, this row included;
@@ -18,18 +19,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-_PART = "__part"
+_PART = "__block"
+BLOCK_WIDTH = 1 << 16
 
 
 def running_by_key(df: DataFrame, key: str, order: list[str], sums: list[str] = (), maxes: list[str] = (),
-                   partitions: int | None = None) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The partition a row lands in is fixed once here and reused by every later step.
-    parted = df.repartitionByRange(n, key, *order).withColumn(_PART, F.spark_partition_id())
-    path = _fresh(spark)
-    parted.write.parquet(path)
-    parted = spark.read.parquet(path)
+                   block_width: int = BLOCK_WIDTH) -> DataFrame:
+    """`order[0]` must be an integral column with distinct values within a key."""
+    parted = df.withColumn(_PART, F.floor(F.col(order[0]) / F.lit(block_width)).cast("long"))
 
     local = Window.partitionBy(_PART, key).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -70,8 +67,3 @@ def running_by_key(df: DataFrame, key: str, order: list[str], sums: list[str] =
         out = out.withColumn(f"{m}_max_prev", F.greatest(F.col(f"__{m}_carry_max"), F.col(f"__{m}_lmax_prev")))
     drop = [c for c in out.columns if c.startswith("__")]
     return out.drop(*drop)
-
-
-def _fresh(spark) -> str:
-    from receiptflow.session import fresh_folder
-    return fresh_folder(spark, "running")

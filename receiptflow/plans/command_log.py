@@ -92,8 +92,9 @@ def receipt_status_timeline(rows: DataFrame, receipts: DataFrame) -> DataFrame:
     t = t.withColumn("seg", F.coalesce(F.col("reset_seq_max_prev"), F.lit(-1).cast("long")))
     resets = t.where(F.col("reset_status").isNotNull()).select(
         "receipt_id", F.col("seq").alias("seg"), F.col("reset_status").alias("seg_status"))
-    t = t.join(resets, ["receipt_id", "seg"], "left") \
-        .withColumn("s0", F.coalesce(F.col("seg_status"), F.col("initial_status")))
+    t = materialize(t.join(resets, ["receipt_id", "seg"], "left")
+                    .withColumn("s0", F.coalesce(F.col("seg_status"), F.col("initial_status")))
+                    .select("receipt_id", "seq", "request_id", "kind", "seg", "s0"))
     keys = ["receipt_id", "seg"]
     t = t.join(t.groupBy(*keys).agg(F.min(F.when(F.col("kind") == "resolve", F.col("seq"))).alias("t_res")), keys)
     a_start = F.when(F.col("s0") == "disputed", F.col("t_res")).when(F.col("s0") == "active", F.lit(-1))
@@ -245,17 +246,16 @@ def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str =
         .where(F.col("status") == "open").groupBy("receipt_id").agg(F.count("dispute_id").alias("open_initial"))
     queue = queue.join(open_initial, "receipt_id", "left") \
         .withColumn("open_now", F.coalesce(F.col("open_initial"), F.lit(0)) + F.col("open_delta"))
-    served = queue.where(F.col("served")).select("request_id", "receipt_id", F.col("serve_index").alias("__i"))
-    arrived = queue.where(F.col("arrival_index").isNotNull()).select("receipt_id", F.col("arrival_index").alias("__i"),
-                                                                     F.col("request_id").alias("__arrival"))
-    repay = served.join(arrived, ["receipt_id", "__i"]).join(
-        arrivals.select(F.col("request_id").alias("__arrival"), F.col("advance_id").alias("repaid_advance_id"),
-                        "advance_xof", "fee_xof"), "__arrival").select("request_id", "repaid_advance_id",
-                                                                       "advance_xof", "fee_xof")
-    paid = materialize(wf.with_proceeds(settle.where(ok).join(repay, "request_id", "left")))
-
     # Snapshots after the log, built on demand.
     def build_effects():
+        served = queue.where(F.col("served")).select("request_id", "receipt_id", F.col("serve_index").alias("__i"))
+        arrived = queue.where(F.col("arrival_index").isNotNull()).select("receipt_id", F.col("arrival_index").alias("__i"),
+                                                                         F.col("request_id").alias("__arrival"))
+        repay = served.join(arrived, ["receipt_id", "__i"]).join(
+            arrivals.select(F.col("request_id").alias("__arrival"), F.col("advance_id").alias("repaid_advance_id"),
+                            "advance_xof", "fee_xof"), "__arrival").select("request_id", "repaid_advance_id",
+                                                                           "advance_xof", "fee_xof")
+        paid = wf.with_proceeds(settle.where(ok).join(repay, "request_id", "left"))
         new_adv, adv_events = wf.advance_effects(advance.where(ok))
         new_con, sell_events = wf.sale_effects(sell.where(ok))
         new_ord, ord_events = wf.release_order_effects(order.where(ok))

@@ -1,5 +1,5 @@
 """Running aggregates per key equal a plain per-key loop, also when one key holds most rows and
-spans many partitions (rows made up for the test)."""
+spans many blocks (rows made up for the test)."""
 
 import random
 
@@ -16,7 +16,7 @@ def test_running_matches_loop(spark):
         rows.append((key, i, q, m))
     df = spark.createDataFrame(rows, "key string, seq long, q long, m long")
     got = {(r.key, r.seq): r for r in running_by_key(df, "key", ["seq"], sums=["q"], maxes=["m"],
-                                                      partitions=7).collect()}
+                                                      block_width=64).collect()}
     state = {}
     for key, seq, q, m in rows:
         s = state.setdefault(key, {"sum": 0, "low": None, "max": None})
