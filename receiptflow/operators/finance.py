@@ -12,6 +12,7 @@ from receiptflow.constants import (DEFAULT_FEE_PCT, DEFAULT_LTV, DEFAULT_TENOR_D
 from receiptflow.functions.timestamps import utc_literal
 from receiptflow.operators.dedupe import first_per_key
 from receiptflow.operators.registry import current_receipts, lots_by_id
+from receiptflow.operators.running import running_by_key
 from receiptflow.schemas import LITRES, MONEY, RATE
 
 PRICE_SCHEMA = T.StructType([
@@ -101,10 +102,11 @@ def outstanding_advances(advances: DataFrame, receipts: DataFrame, lots: DataFra
 
 
 def rank_in_receipt(df: DataFrame, id_col: str) -> DataFrame:
-    """Number the rows of each receipt by seq (1 = earliest)."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("receipt_id").orderBy(F.col("seq").asc(), F.col(id_col).asc())
-    return df.withColumn("rank", F.row_number().over(w))
+    """Number the rows of each receipt by seq (1 = earliest), as a running count that stays
+    parallel when one receipt holds very many rows (see operators.running)."""
+    counted = running_by_key(df.withColumn("rank_unit", F.lit(1).cast("long")), "receipt_id", ["seq", id_col],
+                             sums=["rank_unit"])
+    return counted.withColumnRenamed("rank_unit_sum", "rank").drop("rank_unit", "rank_unit_low", "rank_unit_low_prev")
 
 
 def net_to_owner(price: Column, advance: Column, fee: Column) -> Column:
