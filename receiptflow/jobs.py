@@ -181,6 +181,11 @@ def settlement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.settlement_history(t.sales_contracts, t.advances)
 
 
+def advances_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return finance.advances_at_risk(t.advances, t.dwr_receipts)
+
+
 def owner_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Ledger(spark, data_dir)
     return finance.owner_portfolio(t.dwr_receipts, t.dairy_lots, t.advances, t.disputes)

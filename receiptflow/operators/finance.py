@@ -155,6 +155,25 @@ def owner_portfolio(receipts: DataFrame, lots: DataFrame, advances: DataFrame, d
         F.coalesce(F.sum("n_open"), F.lit(0)).cast("bigint").alias("open_disputes"))
 
 
+def advances_at_risk(advances: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Active advances whose collateral expires before the advance falls due, or whose expiry is
+    unknown: at maturity the lender would hold spoiled (or unverifiable) goods.
+
+    uncovered_hours is how long before the due time the goods expire (null when the expiry is
+    unknown); amount_due is the advance plus its fee."""
+    adv = first_per_key(advances.select("advance_id", "receipt_id", "advance_xof", "fee_xof", "due_at", "status",
+                                        "seq"), "advance_id").where(F.col("status") == "active")
+    rec = current_receipts(receipts.select("receipt_id", "expiry_ts", "seq")).select(
+        "receipt_id", F.col("expiry_ts").alias("collateral_expiry_ts"))
+    j = adv.join(rec, "receipt_id")
+    uncovered = (F.unix_micros(F.col("due_at")) - F.unix_micros(F.col("collateral_expiry_ts"))) / F.lit(3_600_000_000)
+    at_risk = F.col("collateral_expiry_ts").isNull() | (F.col("collateral_expiry_ts") < F.col("due_at"))
+    return j.where(at_risk).select(
+        "advance_id", "receipt_id", "due_at", "collateral_expiry_ts",
+        F.when(F.col("collateral_expiry_ts").isNotNull(), uncovered).cast("double").alias("uncovered_hours"),
+        (F.col("advance_xof") + F.coalesce(F.col("fee_xof"), F.lit(0))).cast(MONEY).alias("amount_due"))
+
+
 # Reference SQL (DuckDB) for the finance jobs with default parameters (no price rows, LTV 0.70,
 # check time 2025-07-01 UTC).
 _FIRST = "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {k} ORDER BY seq) AS rn FROM {t}) WHERE rn = 1"
@@ -223,3 +242,14 @@ FROM r LEFT JOIN l ON l.lot_id = r.lot_id LEFT JOIN a ON a.receipt_id = r.receip
      LEFT JOIN d ON d.receipt_id = r.receipt_id
 GROUP BY 1
 """
+
+ADVANCES_AT_RISK_SQL = f"""
+WITH a AS (SELECT * FROM ({_FIRST.format(k='advance_id', t='advances')}) WHERE status = 'active'),
+r AS ({_FIRST.format(k='receipt_id', t='dwr_receipts')})
+SELECT a.advance_id, a.receipt_id, a.due_at, r.expiry_ts AS collateral_expiry_ts,
+       CASE WHEN r.expiry_ts IS NOT NULL
+            THEN (epoch_us(a.due_at) - epoch_us(r.expiry_ts)) / 3600000000.0 END AS uncovered_hours,
+       (a.advance_xof + coalesce(a.fee_xof, 0))::DECIMAL(20,4) AS amount_due
+FROM a JOIN r ON r.receipt_id = a.receipt_id
+WHERE r.expiry_ts IS NULL OR r.expiry_ts < a.due_at
+"""
