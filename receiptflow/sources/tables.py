@@ -33,9 +33,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
 
 
 class Ledger:
-    """Lazy access to the ledger tables of one folder; each attribute is a conformed DataFrame."""
+    """Lazy access to the ledger tables of one folder; each attribute is a conformed DataFrame.
+
+    The ledger's times are UTC, and months, days and Z-form texts are computed in the session
+    time zone, so opening a ledger pins the session to UTC."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
