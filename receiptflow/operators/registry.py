@@ -323,3 +323,15 @@ WITH c AS (SELECT receipt_id, coalesce(qr_payload, '') AS p FROM ({_CURRENT_SQL}
 SELECT receipt_id, CAST(i AS INTEGER) AS pos, substring(p, i * 90 + 1, 90) AS chunk
 FROM c, range(0, greatest(CAST(ceil(length(p) / 90.0) AS BIGINT), 1)) AS t(i)
 """
+
+_Z = "strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ')"
+BUILD_QR_PAYLOADS_SQL = f"""
+WITH c AS ({_CURRENT_SQL}),
+p AS (SELECT *, CASE WHEN regexp_full_match(issued_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|\\+00:00|\\+00:00Z)?')
+                      THEN CAST(regexp_replace(issued_at, '(Z|\\+00:00Z?)$', '') || '+00:00' AS TIMESTAMPTZ) END AS issued_ts
+      FROM c)
+SELECT receipt_id, CAST(json_object('receipt_id', receipt_id, 'lot_id', lot_id, 'owner_entity_id', owner_entity_id,
+                                    'custodian_id', custodian_id, 'issued_at', {_Z.format(c='issued_ts')},
+                                    'expiry_ts', {_Z.format(c='expiry_ts')}, 'status', status) AS VARCHAR) AS qr_payload
+FROM p
+"""
