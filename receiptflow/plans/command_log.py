@@ -37,7 +37,7 @@ from receiptflow.operators import workflows as wf
 from receiptflow.operators.dedupe import first_per_key
 from receiptflow.operators.ledger import append_rows, update_by_key
 from receiptflow.operators.running import running_by_key
-from receiptflow.session import fresh_folder
+from receiptflow.sources.tables import materialize as stage_table
 from receiptflow.operators.registry import NO_ID, NOT_FOUND, VERIFIED, WARNING, current_receipts, scans_of
 
 KNOWN_COMMANDS = ("scan", "assign_tank", "intake", "issue", "advance", "sell", "settle", "order_release",
@@ -152,12 +152,7 @@ def queue_timeline(rows: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write an intermediate result reused by several branches as a Parquet table in the shared
-    checkpoint folder and read it back: it is computed once, later plans start from it (lineage is
-    cut, so a lost executor does not replay the log) and adaptive execution sees its real size."""
-    path = fresh_folder(df.sparkSession, "command-log")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return stage_table(df, "command-log")
 
 
 def materialize_together(parts: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -53,3 +53,13 @@ class Ledger:
         if name in LEDGER_TABLES:
             return self.table(name)
         raise AttributeError(name)
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write an intermediate result as a Parquet table in a fresh folder below the shared
+    checkpoint folder and read it back: it is computed once, later plans start from it (lineage is
+    cut, so a lost executor does not replay it) and adaptive execution sees its real size."""
+    from receiptflow.session import fresh_folder
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
