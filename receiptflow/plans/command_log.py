@@ -22,8 +22,11 @@ receipt holding a large share of the log is spread over many tasks (operators.ru
 per-segment minima are grouped aggregates, partially computed before their shuffle; lookups are
 reduced to one row per id before they are joined.
 
-Objects created by the log (lots, receipts, advances, contracts, orders, disputes) get
-deterministic ids and are appended to the snapshots. Commands address objects of the snapshots.
+Objects created by the log get deterministic ids and are appended to the snapshots. Lots, receipts
+and disputes created by a request can be addressed by later requests of the same log (a lookup
+finds only objects older than the request). Contracts and release orders created in the log are
+addressable from the next run on: whether they exist depends on the receipt's status timeline,
+which in turn depends on their settlement and confirmation.
 """
 
 from __future__ import annotations
@@ -168,27 +171,36 @@ def materialize_together(parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str = PLATFORM_ENTITY_ID) -> LogResult:
     """Apply every request of the log in seq order; `t` holds the twelve ledger snapshots."""
-    acc, receipts = t["accounts"], t["dwr_receipts"]
-    # Commands whose outcome does not depend on the receipt's moving status.
+    acc = t["accounts"]
+    # Commands whose outcome does not depend on the receipt's moving status. Objects they create
+    # (lots, receipts, disputes) join the tables that later requests look up; a lookup only finds
+    # objects older than the request.
     assign = wf.assign_tanks(requests, t["tanks"], acc)
     intake = wf.intake_lots(requests, t["tanks"], t["custodians"], t["entities"], acc, t["dairy_lots"])
-    issue = wf.issue_receipts(requests, t["dairy_lots"], t["entities"], t["custodians"], receipts, acc)
+    lots = materialize(intake.tables["dairy_lots"])
+    issue = wf.issue_receipts(requests, lots, t["entities"], t["custodians"], t["dwr_receipts"], acc)
+    receipts = materialize(issue.tables["dwr_receipts"])
+    filed = wf.checked_disputes(requests, receipts, acc)
+    new_disputes, _ = wf.dispute_effects(filed.where(F.col("accepted")))
+    disputes = materialize(append_rows(t["disputes"], new_disputes))
     checked = materialize_together({
         "settle": wf.checked_settlements(requests, t["sales_contracts"], acc)
         .withColumn("receipt_id", F.when(F.col("accepted"), F.col("con_receipt_id"))),
         "confirm": wf.checked_confirmations(requests, t["release_orders"], receipts, acc),
-        "dispute": wf.checked_disputes(requests, receipts, acc),
-        "resolve": wf.checked_resolutions(requests, t["disputes"], receipts, acc),
+        "dispute": filed,
+        "resolve": wf.checked_resolutions(requests, disputes, receipts, acc),
         # Commands guarded by the receipt's status at their time: eligible = every other check passed.
-        "advance": wf.checked_advances(requests, receipts, t["dairy_lots"], t["entities"], acc, check_status=False),
+        "advance": wf.checked_advances(requests, receipts, lots, t["entities"], acc, check_status=False),
         "sell": wf.checked_sales(requests, receipts, acc, check_status=False),
         "order": wf.checked_release_orders(requests, receipts, acc, check_status=False),
         "scans": scans_of(requests).select("request_id", "seq", "ts", scan_receipt_id("scan_text").alias("receipt_id")),
     })
     settle, confirm, dispute, resolve = checked["settle"], checked["confirm"], checked["dispute"], checked["resolve"]
     advance, sell, order, scans = checked["advance"], checked["sell"], checked["order"], checked["scans"]
-    known = receipts.select("receipt_id").distinct()
-    found_scans = scans.join(known, "receipt_id", "left_semi")
+    born = current_receipts(receipts.select("receipt_id", "expiry_ts", "seq")).select(
+        "receipt_id", F.col("seq").alias("born_seq"), "expiry_ts")
+    found_scans = scans.join(born, "receipt_id").where(F.col("born_seq") < F.col("seq")) \
+        .select("request_id", "seq", "ts", "receipt_id")
 
     ok = F.col("accepted")
     rows = (_timeline_rows(advance.where(ok), "advance", "receipt_id")
@@ -254,19 +266,19 @@ def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str =
         new_adv, adv_events = wf.advance_effects(advance.where(ok))
         new_con, sell_events = wf.sale_effects(sell.where(ok))
         new_ord, ord_events = wf.release_order_effects(order.where(ok))
-        new_dsp, dsp_events = wf.dispute_effects(dispute.where(ok))
+        _, dsp_events = wf.dispute_effects(dispute.where(ok))
         advances_all = append_rows(t["advances"], new_adv)
         contracts_all = append_rows(t["sales_contracts"], new_con)
         settle_tables, settle_events = wf.settlement_effects(paid, contracts_all, advances_all, payee)
         orders_all, conf_events = wf.confirmation_effects(confirm.where(ok), append_rows(t["release_orders"], new_ord))
-        disputes_all, res_events = wf.resolution_effects(resolve.where(ok), append_rows(t["disputes"], new_dsp))
-        receipts_all = update_by_key(issue.tables["dwr_receipts"], final_status, "receipt_id")
+        disputes_all, res_events = wf.resolution_effects(resolve.where(ok), disputes)
+        receipts_all = update_by_key(receipts, final_status, "receipt_id")
         events = (assign.events.unionByName(intake.events).unionByName(issue.events).unionByName(adv_events)
                   .unionByName(sell_events).unionByName(settle_events).unionByName(ord_events)
                   .unionByName(conf_events).unionByName(dsp_events).unionByName(res_events))
         tables = dict(t)
         tables.update({
-            "tanks": assign.tables["tanks"], "dairy_lots": intake.tables["dairy_lots"], "dwr_receipts": receipts_all,
+            "tanks": assign.tables["tanks"], "dairy_lots": lots, "dwr_receipts": receipts_all,
             "advances": settle_tables["advances"], "sales_contracts": settle_tables["sales_contracts"],
             "payments": settle_tables["payments"], "release_orders": orders_all, "disputes": disputes_all,
             "audit_events": append_rows(t["audit_events"], events),
@@ -276,8 +288,8 @@ def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str =
     # One decision row per request.
     scan_state = queue.where(F.col("kind") == "scan").select("request_id", (F.col("queue_after") > 0).alias("adv_now"),
                                                             (F.col("open_now") > 0).alias("open_now"))
-    expiry = current_receipts(receipts.select("receipt_id", "expiry_ts", "seq")).select("receipt_id", "expiry_ts")
-    scan_dec = (scans.join(scan_state, "request_id", "left").join(expiry.withColumn("found", F.lit(True)), "receipt_id", "left")
+    scan_dec = (scans.join(scan_state, "request_id", "left").join(born, "receipt_id", "left")
+                .withColumn("found", F.when(F.col("born_seq") < F.col("seq"), F.lit(True)))
                 .withColumn("expired", F.coalesce(F.col("expiry_ts") < F.col("ts"), F.lit(False))))
     verdict = (F.when(F.col("receipt_id").isNull(), F.lit(NO_ID)).when(F.col("found").isNull(), F.lit(NOT_FOUND))
                .when(~F.col("expired") & ~F.col("open_now"), F.lit(VERIFIED)).otherwise(F.lit(WARNING)))
