@@ -170,7 +170,15 @@ def materialize_together(parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str = PLATFORM_ENTITY_ID) -> LogResult:
-    """Apply every request of the log in seq order; `t` holds the twelve ledger snapshots."""
+    """Apply every request of the log in seq order; `t` holds the twelve ledger snapshots.
+
+    `decisions` has one row per distinct request: request_id, seq, command, target_id (the object
+    the command names), receipt_id (the receipt it moves or verifies), accepted, reason (the first
+    failing check, 'guard_failed' when the receipt's status at that moment forbids it,
+    'unknown_command' for other commands), created_id (the id of the record it created),
+    status_before and status_after (the receipt's status around the request) and verdict (for
+    scans: NO_ID, NOT_FOUND, VERIFIED or WARNING at the scan's time, seeing earlier disputes).
+    `tables` and `events` hold the snapshots after the log and its audit events."""
     acc = t["accounts"]
     # Commands whose outcome does not depend on the receipt's moving status. Objects they create
     # (lots, receipts, disputes) join the tables that later requests look up; a lookup only finds
@@ -340,4 +348,5 @@ def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str =
 
 
 def requests_seq(requests: DataFrame) -> DataFrame:
+    """request_id and seq of every distinct request (copies share both)."""
     return requests.select("request_id", "seq").distinct()
