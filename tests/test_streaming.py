@@ -76,3 +76,20 @@ def test_scan_stream_equals_batch(spark, odd_dir, run_dir):
 
 def test_stream_jobs_on_sample(spark, medium_dir):
     _same(jobs.stream_receipt_status(spark, medium_dir), jobs.replay_receipt_status(spark, medium_dir))
+
+
+def test_command_stream_decides_each_request_once(spark, small_dir, run_dir):
+    from receiptflow.schemas import LEDGER_TABLES
+    from receiptflow.streaming import request_stream
+    requests = read_table(spark, small_dir, "requests")
+    initial = {name: read_table(spark, small_dir, name) for name in LEDGER_TABLES if name != "requests"}
+    src, state, ck = (os.path.join(run_dir, x) for x in ("src", "state", "ck"))
+    q = _run_in_two_sessions(lambda: request_stream.start_request_stream(spark, src, initial, state, ck,
+                                                                         max_files_per_trigger=2), requests, src)
+    assert q.lastProgress["batchId"] >= 2
+    got = request_stream.stream_decisions(spark, state)
+    assert got.count() == requests.select("request_id").distinct().count()
+    assert got.select("request_id").distinct().count() == got.count()
+    latest = os.path.join(state, f"v={q.lastProgress['batchId']}")
+    assert spark.read.parquet(os.path.join(latest, "dwr_receipts")).count() >= \
+        read_table(spark, small_dir, "dwr_receipts").count()
