@@ -186,6 +186,10 @@ def advances_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.advances_at_risk(t.advances, t.dwr_receipts)
 
 
+def advance_aging(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return finance.advance_aging(Ledger(spark, data_dir).advances, as_of)
+
+
 def owner_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Ledger(spark, data_dir)
     return finance.owner_portfolio(t.dwr_receipts, t.dairy_lots, t.advances, t.disputes)

@@ -174,6 +174,31 @@ def advances_at_risk(advances: DataFrame, receipts: DataFrame) -> DataFrame:
         (F.col("advance_xof") + F.coalesce(F.col("fee_xof"), F.lit(0))).cast(MONEY).alias("amount_due"))
 
 
+# Aging buckets of overdue advances, by whole days past the due time: label, lowest day, highest day.
+AGING_BUCKETS = (("current", None, 0), ("1-7", 1, 7), ("8-30", 8, 30), ("over_30", 31, None))
+
+
+def advance_aging(advances: DataFrame, as_of) -> DataFrame:
+    """Active advances per provider and aging bucket at `as_of`: how many, and how much is due
+    (advance plus fee). Days overdue are whole days from the due time to `as_of`; advances not yet
+    due, or less than a whole day past due, fall in 'current'. One partial aggregate per task, then one row per (provider, bucket)."""
+    at = utc_literal(as_of)
+    adv = first_per_key(advances.select("advance_id", "provider_id", "advance_xof", "fee_xof", "due_at", "status",
+                                        "seq"), "advance_id").where(F.col("status") == "active")
+    days = F.floor((F.unix_micros(at) - F.unix_micros(F.col("due_at"))) / F.lit(86_400_000_000)).cast("long")
+    bucket = F.lit(None).cast("string")
+    for label, low, high in reversed(AGING_BUCKETS):
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (days >= low)
+        if high is not None:
+            cond = cond & (days <= high)
+        bucket = F.when(cond, F.lit(label)).otherwise(bucket)
+    due = (F.col("advance_xof") + F.coalesce(F.col("fee_xof"), F.lit(0)))
+    return adv.groupBy("provider_id", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("advances"), F.sum(due).cast(MONEY).alias("amount_due"))
+
+
 # Reference SQL (DuckDB) for the finance jobs with default parameters (no price rows, LTV 0.70,
 # check time 2025-07-01 UTC).
 _FIRST = "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {k} ORDER BY seq) AS rn FROM {t}) WHERE rn = 1"
@@ -253,3 +278,12 @@ SELECT a.advance_id, a.receipt_id, a.due_at, r.expiry_ts AS collateral_expiry_ts
 FROM a JOIN r ON r.receipt_id = a.receipt_id
 WHERE r.expiry_ts IS NULL OR r.expiry_ts < a.due_at
 """
+
+ADVANCE_AGING_SQL = f"""
+WITH a AS (SELECT *, floor((epoch_us(TIMESTAMPTZ '2025-07-01 00:00:00+00') - epoch_us(due_at)) / 86400000000.0)::BIGINT AS d
+           FROM ({_FIRST.format(k='advance_id', t='advances')}) WHERE status = 'active')
+SELECT provider_id,
+       CASE WHEN d <= 0 THEN 'current' WHEN d <= 7 THEN '1-7' WHEN d <= 30 THEN '8-30' ELSE 'over_30' END AS bucket,
+       count(*) AS advances, sum(advance_xof + coalesce(fee_xof, 0))::DECIMAL(20,4) AS amount_due
+FROM a GROUP BY 1, 2
+"""
