@@ -181,7 +181,8 @@ AGING_BUCKETS = (("current", None, 0), ("1-7", 1, 7), ("8-30", 8, 30), ("over_30
 def advance_aging(advances: DataFrame, as_of) -> DataFrame:
     """Active advances per provider and aging bucket at `as_of`: how many, and how much is due
     (advance plus fee). Days overdue are whole days from the due time to `as_of`; advances not yet
-    due, or less than a whole day past due, fall in 'current'. One partial aggregate per task, then one row per (provider, bucket)."""
+    due, or less than a whole day past due, fall in 'current'. One partial aggregate per task,
+    then one row per (provider, bucket)."""
     at = utc_literal(as_of)
     adv = first_per_key(advances.select("advance_id", "provider_id", "advance_xof", "fee_xof", "due_at", "status",
                                         "seq"), "advance_id").where(F.col("status") == "active")
