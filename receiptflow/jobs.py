@@ -132,13 +132,13 @@ def score_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_custodian_sla(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The monthly scorecard; when `output_dir` is given it is also written there as the
-    sla_coldchain table."""
+    """The monthly scorecard, written as the sla_coldchain table (partitioned by month) under
+    `output_dir`, or a fresh folder below the shared checkpoint folder; returns the written table."""
     t = Ledger(spark, data_dir)
     sla = reports.monthly_custodian_sla(t.dairy_lots, t.dwr_receipts, t.disputes)
-    if output_dir is not None:
-        outputs.write_table(sla, output_dir, "sla_coldchain", partition_by=["month"])
-    return sla
+    path = outputs.write_table(sla, output_dir or fresh_folder(spark, "tables"), "sla_coldchain",
+                               partition_by=["month"])
+    return spark.read.schema(sla.schema).parquet(path).select(*sla.columns)
 
 
 def duplicate_issue_lots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,11 +203,11 @@ AUDIT_VIEW_ENTITY_TYPE = "dwr"
 
 
 def normalize_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The canonical audit table; written to `output_dir` as `audit_log` when given."""
+    """The canonical audit table, written as `audit_log` under `output_dir`, or a fresh folder
+    below the shared checkpoint folder; returns the written table."""
     events = audit.normalize_audit_log(Ledger(spark, data_dir).audit_events)
-    if output_dir is not None:
-        outputs.write_table(events, output_dir, "audit_log")
-    return events
+    path = outputs.write_table(events, output_dir or fresh_folder(spark, "tables"), "audit_log")
+    return spark.read.parquet(path)
 
 
 def audit_filter(spark: SparkSession, data_dir: str, event_type: str = AUDIT_FILTER_EVENT_TYPE,
@@ -270,59 +270,74 @@ def screen_intakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.screen_intakes(Ledger(spark, data_dir).requests)
 
 
-# Command workflows: each returns the per-request decisions; the new snapshots and audit events
-# are on the CommandResult of the operator (see plans.command_log for writing them).
+# Command workflows: each returns the per-request decisions. With `output_dir`, the decisions, the
+# new snapshots of the tables the command changes and its audit events are written there too.
+
+def _written(result: workflows.CommandResult, output_dir: str | None) -> DataFrame:
+    if output_dir is not None:
+        outputs.write_command_result(result, output_dir)
+    return result.decisions
 
-def assign_tanks(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_tanks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
-    return workflows.assign_tanks(t.requests, t.tanks, t.accounts).decisions
+    result = workflows.assign_tanks(t.requests, t.tanks, t.accounts)
+    return _written(result, output_dir)
 
 
-def intake_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+def intake_lots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
-    return workflows.intake_lots(t.requests, t.tanks, t.custodians, t.entities, t.accounts, t.dairy_lots).decisions
+    result = workflows.intake_lots(t.requests, t.tanks, t.custodians, t.entities, t.accounts, t.dairy_lots)
+    return _written(result, output_dir)
 
 
-def issue_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def issue_receipts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
-    return workflows.issue_receipts(t.requests, t.dairy_lots, t.entities, t.custodians, t.dwr_receipts,
-                                    t.accounts).decisions
+    result = workflows.issue_receipts(t.requests, t.dairy_lots, t.entities, t.custodians, t.dwr_receipts,
+                                    t.accounts)
+    return _written(result, output_dir)
 
 
-def create_advances(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_advances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
-    return workflows.create_advances(t.requests, t.dwr_receipts, t.dairy_lots, t.entities, t.accounts,
-                                     t.advances).decisions
+    result = workflows.create_advances(t.requests, t.dwr_receipts, t.dairy_lots, t.entities, t.accounts,
+                                     t.advances)
+    return _written(result, output_dir)
 
 
-def create_sale_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_sale_contracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
-    return workflows.create_sale_contracts(t.requests, t.dwr_receipts, t.accounts, t.sales_contracts).decisions
+    result = workflows.create_sale_contracts(t.requests, t.dwr_receipts, t.accounts, t.sales_contracts)
+    return _written(result, output_dir)
 
 
-def settle_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def settle_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
-    return workflows.settle_sales(t.requests, t.sales_contracts, t.advances, t.accounts, t.dwr_receipts).decisions
+    result = workflows.settle_sales(t.requests, t.sales_contracts, t.advances, t.accounts, t.dwr_receipts)
+    return _written(result, output_dir)
 
 
-def create_release_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_release_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
-    return workflows.create_release_orders(t.requests, t.dwr_receipts, t.release_orders, t.accounts).decisions
+    result = workflows.create_release_orders(t.requests, t.dwr_receipts, t.release_orders, t.accounts)
+    return _written(result, output_dir)
 
 
-def confirm_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+def confirm_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
-    return workflows.confirm_releases(t.requests, t.release_orders, t.dwr_receipts, t.accounts).decisions
+    result = workflows.confirm_releases(t.requests, t.release_orders, t.dwr_receipts, t.accounts)
+    return _written(result, output_dir)
 
 
-def file_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_disputes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
-    return workflows.file_disputes(t.requests, t.dwr_receipts, t.accounts, t.disputes).decisions
+    result = workflows.file_disputes(t.requests, t.dwr_receipts, t.accounts, t.disputes)
+    return _written(result, output_dir)
 
 
-def resolve_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_disputes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
-    return workflows.resolve_disputes(t.requests, t.disputes, t.dwr_receipts, t.accounts).decisions
+    result = workflows.resolve_disputes(t.requests, t.disputes, t.dwr_receipts, t.accounts)
+    return _written(result, output_dir)
 
 
 # CSV interchange.

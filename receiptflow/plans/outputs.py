@@ -18,3 +18,12 @@ def write_table(df: DataFrame, output_dir: str, name: str, partition_by: list[st
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return path
+
+
+def write_command_result(result, output_dir: str) -> None:
+    """Write a command's decisions (with rejected requests and their reasons), the new snapshot
+    of every table it changes, and its audit events, each as a table under `output_dir`."""
+    write_table(result.decisions, output_dir, "decisions")
+    for name, df in result.tables.items():
+        write_table(df, output_dir, name)
+    write_table(result.events, output_dir, "audit_events_new")
