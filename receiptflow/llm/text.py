@@ -21,7 +21,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def text_slices(batches: Iterator, max_bytes: int = 4_000_000) -> Iterator:
+def text_slices(batches: Iterator, max_bytes: int = 4_000_000, max_rows: int = 4096) -> Iterator:
     """Cut Arrow record batches (columns: ..., text last) into runs of rows holding about
     `max_bytes` of text, so that a task's working memory does not follow the batch size. A text
     is never cut; one longer than the limit comes alone."""
@@ -36,5 +36,6 @@ def text_slices(batches: Iterator, max_bytes: int = 4_000_000) -> Iterator:
         while start < batch.num_rows:
             base = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, base + max_bytes, side="right")))
+            stop = min(stop, start + max_rows)
             yield batch.slice(start, stop - start)
             start = stop
