@@ -85,7 +85,9 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     failed = F.lit(0).cast("long")
     for bit, condition in enumerate(RULES.values()):
         failed = failed.bitwiseOR(F.when(F.expr(condition), F.lit(1 << bit)).otherwise(0).cast("long"))
-    return df.withColumn("failed", failed)
+    # An expression that depends on the partition keeps the optimizer from copying all of the above
+    # into a later filter on `failed` and evaluating it twice.
+    return df.withColumn("failed", F.when(F.spark_partition_id() >= 0, failed))
 
 
 def fails(policy: Policy) -> Column:
