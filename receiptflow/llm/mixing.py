@@ -65,7 +65,8 @@ def mixing_plan(docs: DataFrame, shards: int = 16, seed: int = 7) -> DataFrame:
     Columns: doc_id, source, size, source_size, target, copies, shards (one per copy). Size is the
     number of words; a null text has none. Null is a source of its own. Rows that repeat a doc_id
     are weighed and drawn separately but share their fate. An empty table gives an empty plan.
-    The draw depends on ids and the seed only, so reruns agree."""
+    A source's drawn words miss its target by at most half of its largest document. The draw
+    depends on ids and the seed only, so reruns agree."""
     sizes = materialize(docs.select(
         "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"),
         F.pmod(_key(seed, "doc_id"), F.lit(BLOCKS)).cast("int").alias("block")), "mixing")

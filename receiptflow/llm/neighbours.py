@@ -74,10 +74,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str
     other vectors all are returned. A repeated row counts once; an empty table gives no rows."""
     import numpy as np
     data = materialize(usable(vectors, id_column, column).dropDuplicates(["vec_id"]), "neighbours")
-    asked = usable(queries, id_column, column).dropDuplicates(["vec_id"])
     n = data.count()
     rows = data.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").collect()
     sample = np.array([r[0] for r in rows]) if rows else np.zeros((1, 1))
+    asked = usable(queries, id_column, column).where(F.size("vector") == sample.shape[1]).dropDuplicates(["vec_id"])
     centres = fit_centroids(sample, max(1, min(1024, len(sample) // 16, int(n ** 0.5 / 2))))
     turn = np.linalg.qr(np.random.default_rng(1).normal(size=(sample.shape[1],) * 2))[0]
 

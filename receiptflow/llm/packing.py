@@ -22,7 +22,9 @@ from receiptflow.sources.tables import materialize
 
 CAPACITY = 2048
 #: Words a worker remembers the token ids of.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
+#: New words that go through the tokenizer as one text.
+WORDS_AT_ONCE = 64
 BUCKET_ROWS = 100_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -38,19 +40,35 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.mark_id, self.mark = max(special.items(), default=(None, None))
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Ids of new words. Many go through the tokenizer as one text, with a special token
+        between them that none of them contains."""
+        import numpy as np
+        alone = [w for w in words if self.mark is None or self.mark.encode() in w]
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast([w.decode() for w in alone], add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        rest = [w for w in words if w not in self.known]
+        runs = [rest[i:i + WORDS_AT_ONCE] for i in range(0, len(rest), WORDS_AT_ONCE)]
+        texts = [b" ".join(run).decode().replace(" ", f" {self.mark} ") for run in runs]
+        for run, found in zip(runs, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            data, ends = ids.tobytes(), [*(4 * np.flatnonzero(ids == self.mark_id)).tolist(), 4 * len(ids)]
+            self.known.update(zip(run, (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends))))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """For each text its ids as little-endian 32-bit numbers."""
-        import numpy as np
         split = [t.encode().split() if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        known = self.known
-        new = list({w for ws in split for w in ws if w not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        used = set()
+        for ws in split:
+            used.update(ws)
+        self._learn(list(used - self.known.keys()))
         for ws in split:
-            yield b"".join([known[w] for w in ws])
+            yield b"".join(map(self.known.__getitem__, ws))
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = 0,
