@@ -270,74 +270,76 @@ def screen_intakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.screen_intakes(Ledger(spark, data_dir).requests)
 
 
-# Command workflows: each returns the per-request decisions. With `output_dir`, the decisions, the
-# new snapshots of the tables the command changes and its audit events are written there too.
+# Command workflows: each writes its decisions, the new snapshots of the tables it changes and its
+# audit events, to `output_dir` or a fresh folder below the shared checkpoint folder, and returns
+# the written decisions.
+
+def _written(spark: SparkSession, result: workflows.CommandResult, output_dir: str | None) -> DataFrame:
+    target = output_dir or fresh_folder(spark, "commands")
+    outputs.write_command_result(result, target)
+    return spark.read.parquet(os.path.join(target, "decisions"))
 
-def _written(result: workflows.CommandResult, output_dir: str | None) -> DataFrame:
-    if output_dir is not None:
-        outputs.write_command_result(result, output_dir)
-    return result.decisions
 
 def assign_tanks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
     result = workflows.assign_tanks(t.requests, t.tanks, t.accounts)
-    return _written(result, output_dir)
+    return _written(spark, result, output_dir)
 
 
 def intake_lots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
     result = workflows.intake_lots(t.requests, t.tanks, t.custodians, t.entities, t.accounts, t.dairy_lots)
-    return _written(result, output_dir)
+    return _written(spark, result, output_dir)
 
 
 def issue_receipts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
     result = workflows.issue_receipts(t.requests, t.dairy_lots, t.entities, t.custodians, t.dwr_receipts,
                                     t.accounts)
-    return _written(result, output_dir)
+    return _written(spark, result, output_dir)
 
 
 def create_advances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
     result = workflows.create_advances(t.requests, t.dwr_receipts, t.dairy_lots, t.entities, t.accounts,
                                      t.advances)
-    return _written(result, output_dir)
+    return _written(spark, result, output_dir)
 
 
 def create_sale_contracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
     result = workflows.create_sale_contracts(t.requests, t.dwr_receipts, t.accounts, t.sales_contracts)
-    return _written(result, output_dir)
+    return _written(spark, result, output_dir)
 
 
 def settle_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
     result = workflows.settle_sales(t.requests, t.sales_contracts, t.advances, t.accounts, t.dwr_receipts)
-    return _written(result, output_dir)
+    return _written(spark, result, output_dir)
 
 
 def create_release_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
     result = workflows.create_release_orders(t.requests, t.dwr_receipts, t.release_orders, t.accounts)
-    return _written(result, output_dir)
+    return _written(spark, result, output_dir)
 
 
 def confirm_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
     result = workflows.confirm_releases(t.requests, t.release_orders, t.dwr_receipts, t.accounts)
-    return _written(result, output_dir)
+    return _written(spark, result, output_dir)
 
 
 def file_disputes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
     result = workflows.file_disputes(t.requests, t.dwr_receipts, t.accounts, t.disputes)
-    return _written(result, output_dir)
+    return _written(spark, result, output_dir)
 
 
 def resolve_disputes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
     result = workflows.resolve_disputes(t.requests, t.disputes, t.dwr_receipts, t.accounts)
-    return _written(result, output_dir)
+    return _written(spark, result, output_dir)
 
 
 # CSV interchange.
@@ -398,14 +400,15 @@ def run_request_log(spark: SparkSession, data_dir: str) -> command_log.LogResult
 
 
 def apply_request_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decisions of every request of the log, applied in seq order. With `output_dir`, the new
-    snapshots of every table (payments included) and the decisions are written there."""
+    """Decisions of every request of the log, applied in seq order. They are written together with
+    the new snapshots of every table (payments and audit events included), to `output_dir` or a
+    fresh folder below the shared checkpoint folder, and returned as written."""
+    target = output_dir or fresh_folder(spark, "request_log")
     result = run_request_log(spark, data_dir)
-    if output_dir is not None:
-        for name, df in result.tables.items():
-            outputs.write_table(df, output_dir, name)
-        outputs.write_table(result.decisions, output_dir, "request_decisions")
-    return result.decisions
+    for name, df in result.tables.items():
+        outputs.write_table(df, target, name)
+    outputs.write_table(result.decisions, target, "request_decisions")
+    return spark.read.parquet(os.path.join(target, "request_decisions"))
 
 
 def stream_apply_requests(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

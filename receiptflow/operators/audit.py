@@ -73,8 +73,9 @@ def normalize_audit_log(events: DataFrame) -> DataFrame:
 
 
 def _typed(events: DataFrame) -> DataFrame:
+    """The columns filters and searches need, redelivered copies included."""
     m = merged_columns()
-    return event_rows(events).select("seq", "event_type", m["entity_type"].alias("entity_type"),
+    return events.select("seq", "event_type", m["entity_type"].alias("entity_type"),
                                      m["entity_id"].alias("entity_id"), "details_json",
                                      m["event_time"].alias("ts"))
 
@@ -99,13 +100,13 @@ def search_events(df: DataFrame, pattern: str | None) -> DataFrame:
 
 def audit_filter(events: DataFrame, event_type: str = ALL, entity_type: str = ALL) -> DataFrame:
     """Audit events with a given event type and object type ('All' disables a filter)."""
-    return filter_events(_typed(events), event_type, entity_type).select("seq", "event_type", "entity_type",
-                                                                          "entity_id")
+    return filter_events(_typed(events), event_type, entity_type).select(
+        "seq", "event_type", "entity_type", "entity_id").distinct()
 
 
 def audit_search(events: DataFrame, pattern: str) -> DataFrame:
     """Search the audit log with a regular expression over object ids and JSON details."""
-    return search_events(_typed(events), pattern).select("seq", "entity_id", "details_json")
+    return search_events(_typed(events), pattern).select("seq", "entity_id", "details_json").distinct()
 
 
 def audit_facets(events: DataFrame) -> DataFrame:
@@ -119,15 +120,25 @@ def audit_facets(events: DataFrame) -> DataFrame:
 def audit_log_view(events: DataFrame, event_type: str = ALL, entity_type: str = ALL, pattern: str = "",
                    limit: int = AUDIT_PAGE_SIZE) -> DataFrame:
     """The audit page: filters, search, then the newest `limit` events (unreadable times last,
-    ties to the lower seq). The top-k runs as a per-task top-k plus a final merge, and the
-    numbering window only ever sees `limit` rows."""
+    ties to the lower seq). Copies are removed and the page chosen on (time, seq) alone; the wide
+    columns are fetched for the chosen events only."""
     df = search_events(filter_events(_typed(events), event_type, entity_type), pattern)
-    top = df.orderBy(F.col("ts").desc_nulls_last(), F.col("seq").asc()).limit(limit)
+    page = df.select("ts", "seq").distinct().orderBy(F.col("ts").desc_nulls_last(), F.col("seq").asc()).limit(limit)
+    top = df.join(F.broadcast(page.select("seq")), "seq").distinct()
     w = Window.orderBy(F.col("ts").desc_nulls_last(), F.col("seq").asc())
     return top.select(F.row_number().over(w).cast("int").alias("pos"), "seq", "ts", "event_type", "entity_type",
                       "entity_id", "details_json")
 
 
+def details_receipt(details: Column) -> Column:
+    """The receipt_id member of an event's details; null unless the whole text is one JSON object,
+    in which a number N may be written np.float64(N)."""
+    text = F.regexp_replace(details, r"(:\s*)np\.float64\(([-+0-9.eE]+)\)", "$1$2")
+    # As the only item of a list, nothing may follow the object.
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.try_variant_get(parsed, "$[0].receipt_id", "string"))
+
+
 def receipt_events(events: DataFrame) -> DataFrame:
     """(seq, receipt_id, event_type) of every event that moves a receipt, with its receipt found.
 
@@ -136,7 +147,7 @@ def receipt_events(events: DataFrame) -> DataFrame:
     unreadable details or of other types, are dropped."""
     m = merged_columns()
     rows = event_rows(events).select("seq", "event_type", m["entity_id"].alias("object_id"), "details_json")
-    detail_rid = F.get_json_object("details_json", "$.receipt_id")
+    detail_rid = details_receipt(F.col("details_json"))
     direct = rows.where(F.col("event_type").isin(*RECEIPT_FROM_OBJECT, *RECEIPT_FROM_DETAILS)).select(
         "seq", "event_type",
         F.when(F.col("event_type").isin(*RECEIPT_FROM_OBJECT), F.col("object_id")).otherwise(detail_rid)
@@ -226,7 +237,8 @@ FROM audit_events
 
 REPLAY_RECEIPT_STATUS_SQL = """
 WITH e AS (SELECT DISTINCT seq, event_type, coalesce(entity_id, object_id) AS oid,
-                  CASE WHEN json_valid(details_json) THEN details_json END AS details_json FROM audit_events),
+                  CASE WHEN json_valid(details) THEN details END AS details_json
+           FROM (SELECT *, regexp_replace(details_json, '(:\\s*)np\\.float64\\(([-+0-9.eE]+)\\)', '\\1\\2', 'g') AS details FROM audit_events)),
 cr AS (SELECT oid AS contract_id, arg_min(json_extract_string(details_json, '$.receipt_id'), seq) AS rid
        FROM e WHERE event_type = 'sale_contract_created' AND oid IS NOT NULL
             AND json_extract_string(details_json, '$.receipt_id') IS NOT NULL GROUP BY 1),

@@ -50,7 +50,7 @@ def value_receipts(receipts: DataFrame, lots: DataFrame, entities: DataFrame, pr
 def _rate(value) -> Column:
     if isinstance(value, Column):
         return value
-    return F.lit(Decimal(str(value))).cast(RATE)
+    return F.lit(Decimal(str(value)))
 
 
 def quote(est_value: Column, ltv: Column) -> tuple[Column, Column]:
@@ -165,7 +165,7 @@ def advances_at_risk(advances: DataFrame, receipts: DataFrame) -> DataFrame:
                                         "seq"), "advance_id").where(F.col("status") == "active")
     rec = current_receipts(receipts.select("receipt_id", "expiry_ts", "seq")).select(
         "receipt_id", F.col("expiry_ts").alias("collateral_expiry_ts"))
-    j = adv.join(rec, "receipt_id")
+    j = adv.join(rec, "receipt_id", "left")
     uncovered = (F.unix_micros(F.col("due_at")) - F.unix_micros(F.col("collateral_expiry_ts"))) / F.lit(3_600_000_000)
     at_risk = F.col("collateral_expiry_ts").isNull() | (F.col("collateral_expiry_ts") < F.col("due_at"))
     return j.where(at_risk).select(
@@ -276,7 +276,7 @@ SELECT a.advance_id, a.receipt_id, a.due_at, r.expiry_ts AS collateral_expiry_ts
        CASE WHEN r.expiry_ts IS NOT NULL
             THEN (epoch_us(a.due_at) - epoch_us(r.expiry_ts)) / 3600000000.0 END AS uncovered_hours,
        (a.advance_xof + coalesce(a.fee_xof, 0))::DECIMAL(20,4) AS amount_due
-FROM a JOIN r ON r.receipt_id = a.receipt_id
+FROM a LEFT JOIN r ON r.receipt_id = a.receipt_id
 WHERE r.expiry_ts IS NULL OR r.expiry_ts < a.due_at
 """
 

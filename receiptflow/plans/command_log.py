@@ -288,7 +288,8 @@ def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str =
         tables.update({
             "tanks": assign.tables["tanks"], "dairy_lots": lots, "dwr_receipts": receipts_all,
             "advances": settle_tables["advances"], "sales_contracts": settle_tables["sales_contracts"],
-            "payments": settle_tables["payments"], "release_orders": orders_all, "disputes": disputes_all,
+            "payments": append_rows(t["payments"], settle_tables["payments"]) if "payments" in t else settle_tables["payments"],
+            "release_orders": orders_all, "disputes": disputes_all,
             "audit_events": append_rows(t["audit_events"], events),
         })
         return tables, events

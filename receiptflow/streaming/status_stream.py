@@ -23,7 +23,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from receiptflow.operators.audit import RECEIPT_TRANSITIONS, DISPUTE_RESOLVED, event_rows, receipt_events
+from receiptflow.operators.audit import (
+    DISPUTE_RESOLVED, RECEIPT_TRANSITIONS, details_receipt, event_rows, receipt_events)
 from receiptflow.schemas import AUDIT_EVENTS
 from receiptflow.streaming.common import read_parquet_stream
 
@@ -62,7 +63,7 @@ def batch_partials(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("event_type") == DISPUTE_RESOLVED, F.col("seq")).alias("resolved_seq"))
     oid = F.coalesce(F.col("entity_id"), F.col("object_id"))
     created = rows.where((F.col("event_type") == "sale_contract_created") & oid.isNotNull()).select(
-        oid.alias("contract_id"), F.get_json_object("details_json", "$.receipt_id").alias("receipt_id"),
+        oid.alias("contract_id"), details_receipt(F.col("details_json")).alias("receipt_id"),
         F.col("seq").alias("created_seq"), F.lit(None).cast("long").alias("settled_seq")) \
         .where(F.col("receipt_id").isNotNull())
     settled = rows.where((F.col("event_type") == "sale_settled") & oid.isNotNull()).select(

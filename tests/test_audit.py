@@ -45,16 +45,17 @@ def test_status_fold_follows_seq_not_arrival(spark):
         _event(13, "sale_settled", "SC2", '{"payment_id": "P"}'),
         _event(9, "sale_contract_created", "SC2", '{"receipt_id": "R2"}'),
         _event(14, "dispute_resolved", "D2", '{"receipt_id": "R2"}'),
-        # details that are not JSON are ignored
+        # a number may be written np.float64(N); details that are otherwise no JSON are ignored
         _event(20, "receipt_issued", "R3"),
         _event(21, "advance_created", "A3", '{"receipt_id": "R3", "fee": np.float64(1.0)}'),
+        _event(22, "dispute_filed", "D3", "{'receipt_id': 'R3'}"),
         # only a resolution: the receipt is named but has no status
         _event(30, "dispute_resolved", "D4", '{"receipt_id": "R4"}'),
         _event(30, "dispute_resolved", "D4", '{"receipt_id": "R4"}'),
     ]
     df = spark.createDataFrame(rows, AUDIT_EVENTS)
     got = {r.receipt_id: r.status for r in audit.replay_receipt_status(df).collect()}
-    assert got == {"R1": "active", "R2": "sold", "R3": "active", "R4": None}
+    assert got == {"R1": "active", "R2": "sold", "R3": "advance_active", "R4": None}
 
 
 def test_audit_page_orders_newest_first_with_unreadable_last(spark):
