@@ -94,7 +94,7 @@ def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> D
     says whether it counts for the loss (the assistant's texts do), and `formatted`, the pieces
     joined. A record without turns formats as an empty text, an unmapped one as null."""
     def pieces(t: Column) -> Column:
-        piece = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
+        piece = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
         no = F.lit(False)
         return F.array(piece(F.concat(F.lit(OPEN), F.replace(escape(t["role"]), F.lit(LINE[0]), F.lit(LINE[1])), F.lit("\n")), no),
                        piece(escape(t["text"]), t["role"] == "assistant"), piece(F.lit(CLOSE), no))

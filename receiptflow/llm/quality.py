@@ -54,7 +54,7 @@ def _repeat_words(df: DataFrame) -> DataFrame:
     df = df.withColumn("_sorted", F.when(
         F.size(F.array_distinct("_h")) < F.size("_h"),
         F.sort_array(F.transform("_h", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    same = lambda p, k: F.get("_sorted", k)["h"] == p["h"]
+    same = lambda p, k: F.get("_sorted", k)["h"] == p["h"]
     df = df.withColumn("_starts", F.sort_array(F.array_compact(F.transform(
         "_sorted", lambda p, k: F.when(same(p, k - 1) | same(p, k + 1), p["i"])))))
     covered = F.aggregate(

@@ -139,7 +139,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[SECRET]") -> DataFrame:
     """The documents with every found span replaced by a mask (one for overlapping spans)."""
     df = scan_secrets(docs, rules).withColumn("_t", F.col("doc.text"))
-    reached = lambda i: F.coalesce(F.array_max(F.transform(F.slice("spans", F.lit(1), i), lambda s: s["end"])), F.lit(0))
+    reached = lambda i: F.coalesce(F.array_max(F.transform(F.slice("spans", F.lit(1), i), lambda s: s["end"])), F.lit(0))
     parts = F.transform("spans", lambda s, i: F.when(s["start"] >= reached(i), F.concat(
         F.substring(F.col("_t"), reached(i) + 1, s["start"] - reached(i)), F.lit(mask))).otherwise(""))
     clean = F.when(F.size("spans") == 0, F.col("_t")).otherwise(F.concat(
@@ -150,9 +150,9 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts per base kind, a digest of the base spans, all spans."""
-    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("spans", lambda s: s["place"] < len(BASE_RULES))
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return scan_secrets(documents(spark, data_dir)).select(
         "doc.doc_id", *[count(r.kind) for r in BASE_RULES],
         F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

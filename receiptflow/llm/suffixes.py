@@ -189,7 +189,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             breaks = np.zeros(len(data) + 1, bool)
             breaks[begins] = True
             spans, _ = _runs(gone, breaks[:-1])
-            per_text = lambda places: np.diff(np.searchsorted(places, np.append(begins, len(data))))
+            per_text = lambda places: np.diff(np.searchsorted(places, np.append(begins, len(data))))
             stay = ~gone
             rows = [t if s.all() else np.frombuffer(t, np.uint8)[s].tobytes()
                     for t, s in ((t, stay[b:b + len(t)]) for t, b in zip(texts, begins))]

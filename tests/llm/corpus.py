@@ -9,7 +9,7 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, s
 def texts(seed: int = 1) -> list[str | None]:
     rng = random.Random(seed)
     words = ["".join(rng.choice("abcdeéß") for _ in range(rng.randint(1, 7))) for _ in range(400)]
-    prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
     passage = prose(60)
     out = [prose(rng.randint(0, 120)) for _ in range(60)]
     out += [f"{prose(30)}\n{passage}\t{prose(25)}" for _ in range(8)]
