@@ -15,7 +15,7 @@ def test_commands_write_decisions_snapshots_and_events(spark, small_dir, tmp_pat
     decisions = getattr(jobs, job)(spark, small_dir, str(tmp_path))
     accepted = decisions.where("accepted").count()
     assert accepted and decisions.where("reason is not null").count()
-    read = lambda name: spark.read.parquet(os.path.join(tmp_path, name))
+    read = lambda name: spark.read.parquet(os.path.join(tmp_path, name))
     assert read("decisions").count() == decisions.count()
     assert read("audit_events_new").count() >= accepted
     assert read(table).count() >= accepted
