@@ -258,6 +258,11 @@ def visible_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.visible_receipts(t.accounts, t.dwr_receipts)
 
 
+def receipt_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return access.receipt_access(t.accounts, t.dwr_receipts)
+
+
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.assign_ids(Ledger(spark, data_dir).requests)
 
@@ -299,10 +304,11 @@ def issue_receipts(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _written(spark, result, output_dir)
 
 
-def create_advances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def create_advances(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                    prices: DataFrame | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
     result = workflows.create_advances(t.requests, t.dwr_receipts, t.dairy_lots, t.entities, t.accounts,
-                                     t.advances)
+                                       t.advances, prices=prices)
     return _written(spark, result, output_dir)
 
 

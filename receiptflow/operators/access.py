@@ -13,7 +13,7 @@ from receiptflow.constants import (ANTIBIOTIC_RESULTS, COMMAND_ROLES, DEFAULT_FE
 from receiptflow.functions.ids import business_id
 from receiptflow.functions.intake import expiry_after, screening_status
 from receiptflow.functions.text import strip_ws
-from receiptflow.operators.dedupe import first_per_key
+from receiptflow.operators.dedupe import first_per_key, join_reduced
 from receiptflow.schemas import LITRES, MONEY, RATE
 
 
@@ -38,8 +38,7 @@ def actors(accounts: DataFrame) -> DataFrame:
 def with_actor(reqs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Requests with the stripped username and the actor's role and entity (nulls when unknown)."""
     r = reqs.withColumn("username", strip_ws("username"))
-    a = actors(accounts)
-    return r.join(a, r["username"] == a["actor_username"], "left").drop("actor_username") \
+    return join_reduced(r, "username", actors(accounts), "actor_username") \
         .withColumn("actor_found", F.coalesce(F.col("actor_found"), F.lit(False)))
 
 
@@ -170,21 +169,37 @@ def screen_intakes(requests: DataFrame) -> DataFrame:
     return r.select("request_id", "antibiotic_test", screening_status(F.col("antibiotic_test")).alias("status"))
 
 
+def _own_receipts(users: DataFrame, receipts: DataFrame) -> DataFrame:
+    owners = users.where(F.col("role") == "owner").select("actor_username", "actor_entity_id")
+    return receipts.join(owners, receipts["owner_entity_id"] == owners["actor_entity_id"]) \
+        .select(F.col("actor_username").alias("username"), "receipt_id")
+
+
+def receipt_access(accounts: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Which receipts each user may finance, in a size that follows the ledger: a row per receipt
+    that an owner holds (scope 'own'), and a single row without a receipt id for every platform
+    user, who may finance them all (scope 'all')."""
+    from receiptflow.operators.registry import current_receipts
+    a = actors(accounts)
+    own = _own_receipts(a, current_receipts(receipts.select("receipt_id", "owner_entity_id", "seq")))
+    every = a.where(F.col("role") == "platform").select(
+        F.col("actor_username").alias("username"), F.lit("all").alias("scope"), F.lit(None).cast("string").alias("receipt_id"))
+    return own.select("username", F.lit("own").alias("scope"), "receipt_id").unionByName(every)
+
+
 def visible_receipts(accounts: DataFrame, receipts: DataFrame) -> DataFrame:
     """Which receipts each user may finance: owners their own receipts, platform users every
     receipt.
 
     The platform part is, by definition, every platform user paired with every receipt; it is the
-    one product in the library and its size is that of its result."""
+    one product in the library and its size is that of its result. `receipt_access` states the
+    same without it."""
     from receiptflow.operators.registry import current_receipts
     a = actors(accounts)
     rec = current_receipts(receipts.select("receipt_id", "owner_entity_id", "seq"))
-    owners = a.where(F.col("role") == "owner")
-    own = owners.join(rec, owners["actor_entity_id"] == rec["owner_entity_id"]) \
-        .select(F.col("actor_username").alias("username"), "receipt_id")
     platform = a.where(F.col("role") == "platform").select(F.col("actor_username").alias("username"))
     every = platform.crossJoin(rec.select("receipt_id"))
-    return own.unionByName(every).distinct()
+    return _own_receipts(a, rec).unionByName(every)
 
 
 # Reference SQL (DuckDB) for the access jobs.
@@ -270,6 +285,15 @@ SELECT DISTINCT a.actor_username AS username, r.receipt_id FROM a JOIN r ON a.ro
 UNION SELECT a.actor_username, r.receipt_id FROM a, r WHERE a.role = 'platform'
 """
 
+RECEIPT_ACCESS_SQL = f"""
+WITH a AS ({ACTORS_SQL_FRAGMENT}),
+r AS (SELECT receipt_id, owner_entity_id FROM (SELECT *, row_number() OVER (PARTITION BY receipt_id ORDER BY seq) rn
+                                               FROM dwr_receipts) WHERE rn = 1)
+SELECT a.actor_username AS username, 'own' AS scope, r.receipt_id
+FROM a JOIN r ON a.role = 'owner' AND r.owner_entity_id = a.actor_entity_id
+UNION ALL SELECT actor_username, 'all', NULL FROM a WHERE role = 'platform'
+"""
+
 ENTITY_DIRECTORY_SQL = """
 SELECT entity_id, entity_type, name, contact_name, phone, region, legal_status, mobile_money_id, seq
 FROM (SELECT *, row_number() OVER (PARTITION BY entity_id ORDER BY seq) rn FROM entities) WHERE rn = 1

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from receiptflow.constants import (DEFAULT_FEE_PCT, DEFAULT_LTV, DEFAULT_TENOR_DAYS, FALLBACK_XOF_PER_LITER,
                                    OPEN_RECEIPT_STATUSES, SUGGESTED_SHARE)
 from receiptflow.functions.timestamps import utc_literal
-from receiptflow.operators.dedupe import first_per_key
+from receiptflow.operators.dedupe import first_per_key, join_reduced
 from receiptflow.operators.registry import current_receipts, lots_by_id
 from receiptflow.operators.running import running_by_key
 from receiptflow.schemas import LITRES, MONEY, RATE
@@ -26,6 +26,18 @@ def empty_prices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], PRICE_SCHEMA)
 
 
+def with_price(df: DataFrame, prices: DataFrame | None, fallback: int = FALLBACK_XOF_PER_LITER) -> DataFrame:
+    """Adds xof_per_liter: the first reference price for the row's product_type in its region, or
+    the fallback."""
+    other = F.lit(fallback).cast(LITRES)
+    if prices is None:
+        return df.withColumn("xof_per_liter", other)
+    p = first_per_key(prices.select("product_type", "region", "xof_per_liter", "seq"), ["product_type", "region"]) \
+        .drop("seq")
+    return df.join(p, ["product_type", "region"], "left") \
+        .withColumn("xof_per_liter", F.coalesce(F.col("xof_per_liter").cast(LITRES), other))
+
+
 def value_receipts(receipts: DataFrame, lots: DataFrame, entities: DataFrame, prices: DataFrame | None = None,
                    fallback: int = FALLBACK_XOF_PER_LITER) -> DataFrame:
     """Collateral value of each receipt whose lot exists: litres times the first reference price
@@ -34,17 +46,9 @@ def value_receipts(receipts: DataFrame, lots: DataFrame, entities: DataFrame, pr
     lot = lots_by_id(lots, "product_type", "quantity_liters")
     region = first_per_key(entities.select("entity_id", "region", "seq"), "entity_id") \
         .select(F.col("entity_id").alias("owner_entity_id"), "region")
-    j = cur.join(lot, "lot_id").join(region, "owner_entity_id", "left")
-    if prices is not None:
-        p = first_per_key(prices.select("product_type", "region", "xof_per_liter", "seq"),
-                          ["product_type", "region"]).select("product_type", "region",
-                                                             F.col("xof_per_liter").alias("__price"))
-        j = j.join(p, ["product_type", "region"], "left")
-        price = F.coalesce(F.col("__price").cast(LITRES), F.lit(fallback).cast(LITRES))
-    else:
-        price = F.lit(fallback).cast(LITRES)
-    return j.select("receipt_id", "product_type", "region", "quantity_liters", price.alias("xof_per_liter"),
-                    (F.col("quantity_liters") * price).cast(MONEY).alias("est_value"))
+    j = with_price(join_reduced(cur.join(lot, "lot_id"), "owner_entity_id", region), prices, fallback)
+    return j.select("receipt_id", "product_type", "region", "quantity_liters", "xof_per_liter",
+                    (F.col("quantity_liters") * F.col("xof_per_liter")).cast(MONEY).alias("est_value"))
 
 
 def _rate(value) -> Column:

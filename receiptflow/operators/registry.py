@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from receiptflow.functions.scans import scan_receipt_id
 from receiptflow.functions.text import strip_ws
 from receiptflow.functions.timestamps import format_utc_z, parse_iso_utc, utc_literal
-from receiptflow.operators.dedupe import first_per_key
+from receiptflow.operators.dedupe import first_per_key, join_reduced
 
 VERIFIED, WARNING, NO_ID, NOT_FOUND = "VERIFIED", "WARNING", "NO_ID", "NOT_FOUND"
 
@@ -118,9 +118,8 @@ def verify_scan_rows(scans: DataFrame, flags: DataFrame) -> DataFrame:
 
     `scans` has request_id, ts and receipt_id; `flags` is `registry_flags`. Works on batch and
     streaming scans alike (a stream-static left join)."""
-    f = flags.select(F.col("receipt_id").alias("__rid"), "expiry_ts", "advance_active", "open_dispute",
-                     F.lit(True).alias("__found"))
-    j = scans.join(f, scans["receipt_id"] == f["__rid"], "left")
+    f = flags.select("receipt_id", "expiry_ts", "advance_active", "open_dispute", F.lit(True).alias("__found"))
+    j = join_reduced(scans, "receipt_id", f)
     found = F.col("__found").isNotNull()
     expired = expired_at(F.col("expiry_ts"), F.col("ts"))
     v = (F.when(F.col("receipt_id").isNull(), F.lit(NO_ID))
@@ -165,7 +164,8 @@ def receipt_dossiers(receipts: DataFrame, lots: DataFrame, entities: DataFrame,
     cust = first_per_key(custodians, "custodian_id").select(
         "custodian_id", F.col("name").alias("custodian_name"),
         F.col("license_status").alias("custodian_license_status"))
-    return (cur.join(lot, "lot_id").join(owner, "owner_entity_id").join(cust, "custodian_id")
+    with_owner = join_reduced(cur.join(lot, "lot_id"), "owner_entity_id", owner, how="inner")
+    return (join_reduced(with_owner, "custodian_id", cust, how="inner")
             .select("receipt_id", "status", "lot_id", "product_type", "quantity_liters", "lot_expiry_ts",
                     "owner_entity_id", "owner_name", "owner_region", "custodian_id", "custodian_name",
                     "custodian_license_status"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from receiptflow.operators.dedupe import first_per_key
+from receiptflow.operators.dedupe import first_per_key, join_reduced
 from receiptflow.operators.ordering import number_rows
 from receiptflow.operators.registry import lots_by_id
 
@@ -55,7 +55,8 @@ def issuable_lots(lots: DataFrame, entities: DataFrame, custodians: DataFrame) -
     owner = first_per_key(entities, "entity_id").select(F.col("entity_id").alias("owner_entity_id"),
                                                         F.col("name").alias("owner_name"))
     cust = first_per_key(custodians, "custodian_id").select("custodian_id", F.col("name").alias("custodian_name"))
-    return lot.join(owner, "owner_entity_id").join(cust, "custodian_id").select(
+    with_owner = join_reduced(lot, "owner_entity_id", owner, how="inner")
+    return join_reduced(with_owner, "custodian_id", cust, how="inner").select(
         "lot_id", "owner_entity_id", "owner_name", "custodian_id", "custodian_name", "product_type",
         "quantity_liters", "temp_avg_c", "expiry_ts")
 

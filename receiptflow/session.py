@@ -2,7 +2,8 @@
 
 All timestamps in the ledger are UTC, so the session time zone is pinned to UTC. Adaptive query
 execution is on so that joins against dimension tables become broadcast joins only after Spark has
-measured the build side at run time, and so that skewed shuffle partitions are split.
+measured the build side at run time, and so that skewed shuffle partitions are split, even where a
+later join on the same key then needs a shuffle of its own.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
 }
