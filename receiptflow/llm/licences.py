@@ -37,12 +37,12 @@ def _terms(passage: Column) -> Column:
 
 
 def _score(passages: DataFrame) -> DataFrame:
-    """(passage, licence, score): the best template for every passage that reaches LEAST_COSINE.
-    `passages` has distinct texts with how often each occurs (n); terms are weighed over all
-    occurrences."""
+    """(key, licence, score): the best template for every passage that reaches LEAST_COSINE.
+    `passages` has distinct texts with a short key and how often each occurs (n); terms are weighed
+    over all occurrences. Term rows carry the key, never the text, which may be a whole file."""
     templates = passages.sparkSession.createDataFrame(TEMPLATES, "licence string, template string")
-    terms = passages.select("passage", "n", F.explode(_terms(F.col("passage"))).alias("term")).groupBy("passage", "n", "term").agg(
-        F.count(F.lit(1)).alias("tf"))
+    terms = materialize(passages.select("key", "n", F.explode(_terms(F.col("passage"))).alias("term")).groupBy("key", "n", "term").agg(
+        F.count(F.lit(1)).alias("tf")), "licences")
     total = passages.agg(F.sum("n").alias("total"))
     weights = terms.groupBy("term").agg(F.sum("n").alias("df"))
     idf = F.log((F.coalesce("total", F.lit(0)) + 1) / (F.coalesce("df", F.lit(0)) + 1)) + 1
@@ -52,10 +52,10 @@ def _score(passages: DataFrame) -> DataFrame:
               .join(weights, "term", "left").join(F.broadcast(total)).withColumn("t", F.col("tf") * idf))
     norms = theirs.groupBy("template").agg(F.sqrt(F.sum(F.col("t") ** 2)).alias("t_norm"))
     theirs = theirs.join(norms, "template").select("licence", "template", "term", (F.col("t") / F.col("t_norm")).alias("t"))
-    norms = ours.groupBy("passage").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
-    dots = ours.join(F.broadcast(theirs), "term").groupBy("passage", "licence", "template").agg(F.sum(F.col("w") * F.col("t")).alias("dot"))
-    return (dots.join(norms, "passage").withColumn("score", F.col("dot") / F.col("norm")).where(F.col("score") >= LEAST_COSINE)
-            .groupBy("passage").agg(F.max(F.struct("score", "licence")).alias("best")).select("passage", "best.licence", "best.score"))
+    norms = ours.groupBy("key").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
+    dots = ours.join(F.broadcast(theirs), "term").groupBy("key", "licence", "template").agg(F.sum(F.col("w") * F.col("t")).alias("dot"))
+    return (dots.join(norms, "key").withColumn("score", F.col("dot") / F.col("norm")).where(F.col("score") >= LEAST_COSINE)
+            .groupBy("key").agg(F.max(F.struct("score", "licence")).alias("best")).select("key", "best.licence", "best.score"))
 
 
 def scan_licences(files: DataFrame) -> DataFrame:
@@ -70,9 +70,11 @@ def scan_licences(files: DataFrame) -> DataFrame:
     passages = F.filter(F.split("text", r"\n|(?<=[.!?])\x20+(?=[A-Z])"), lambda p: p.rlike(CUES))
     whole = F.when(path.rlike(LICENCE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
     noted = materialize(files.where(F.col("text").rlike(CUES)).select(
-        "doc_id", "path", F.explode(F.concat(passages, F.coalesce(whole, F.array().cast("array<string>")))).alias("passage")), "licences")
-    scored = materialize(_score(noted.groupBy("passage").agg(F.count(F.lit(1)).alias("n"))), "licences")
-    own = materialize(noted.join(scored, "passage").groupBy("doc_id", "path").agg(F.max(F.struct("score", "licence")).alias("own")), "licences")
+        "doc_id", "path", F.explode(F.concat(passages, F.coalesce(whole, F.array().cast("array<string>")))).alias("passage"))
+        .withColumn("key", F.md5("passage")), "licences")
+    passages = materialize(noted.groupBy("key", "passage").agg(F.count(F.lit(1)).alias("n")), "licences")
+    scored = materialize(_score(passages), "licences")
+    own = materialize(noted.select("doc_id", "path", "key").join(scored, "key").groupBy("doc_id", "path").agg(F.max(F.struct("score", "licence")).alias("own")), "licences")
 
     folder = F.regexp_replace(path, "/?[^/]*$", "")
     licensed = own.where(path.rlike(LICENCE_FILE)).groupBy(folder.alias("above")).agg(
