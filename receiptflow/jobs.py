@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptflow.constants import DEFAULT_AS_OF, DEFAULT_LTV
-from receiptflow.operators import access, audit, finance, registry, reports, storage, workflows
+from receiptflow.operators import access, audit, books, finance, registry, reports, storage, workflows
 from receiptflow.operators.dedupe import first_per_key
 from receiptflow.plans import command_log, outputs
 from receiptflow.schemas import LEDGER_TABLES
@@ -195,6 +195,25 @@ def owner_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.owner_portfolio(t.dwr_receipts, t.dairy_lots, t.advances, t.disputes)
 
 
+def custody_stock_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return books.custody_stock_book(t.dairy_lots, t.dwr_receipts, t.release_orders)
+
+
+def buyer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return books.buyer_accounts(t.sales_contracts, t.entities)
+
+
+def overpledged_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return books.overpledged_lots(t.dairy_lots, t.dwr_receipts, t.advances, t.liens, t.entities, t.reference_prices)
+
+
+def receipt_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return books.receipt_cohorts(Ledger(spark, data_dir).audit_events)
+
+
 # Audit log. Default parameters: the audit filter shows issued receipts, the search looks for the
 # largest cooperative hub, and the audit page lists receipt events.
 AUDIT_FILTER_EVENT_TYPE = "receipt_issued"

@@ -16,13 +16,14 @@ from receiptflow.sources.tables import materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
-    """Add `name` = 1-based position of each row in `order` (which must be a total order)."""
+def number_rows(df: DataFrame, order: list[Column], name: str = "pos", kind: str = "int") -> DataFrame:
+    """Add `name` = 1-based position of each row in `order` (which must be a total order),
+    of type `kind`."""
     ordered = materialize(df.orderBy(*order).withColumn("__part", F.spark_partition_id())
                           .withColumn("__local", F.monotonically_increasing_id()
                                       .bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))), "ordering")
     counts = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset"))
     out = ordered.join(F.broadcast(offsets), "__part")
-    return out.withColumn(name, (F.col("__offset") + F.col("__local") + 1).cast("int")) \
+    return out.withColumn(name, (F.col("__offset") + F.col("__local") + 1).cast(kind)) \
         .drop("__part", "__local", "__offset")

@@ -101,5 +101,13 @@ LEDGER_TABLES: dict[str, T.StructType] = {
     "requests": REQUESTS,
 }
 
+# Tables that only some reports read, kept outside the ledger's own import, export and snapshots.
+SIDE_TABLES: dict[str, T.StructType] = {
+    "liens": _schema(("lien_id", S), ("receipt_id", S), ("lender_type", S), ("lender_id", S), ("principal_xof", MONEY),
+                     ("interest_xof", MONEY), ("status", S), ("created_at", TS), ("released_at", TS), ("notes", S),
+                     ("seq", L)),
+    "reference_prices": _schema(("product_type", S), ("region", S), ("xof_per_liter", LITRES), ("seq", L)),
+}
+
 # Columns a login table cannot do without.
 REQUIRED_ACCOUNT_COLUMNS = ("username", "role", "entity_id")

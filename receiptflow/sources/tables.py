@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from receiptflow.schemas import LEDGER_TABLES
+from receiptflow.schemas import LEDGER_TABLES, SIDE_TABLES
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -27,7 +27,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one table stored as `<data_dir>/<name>.parquet` (a file or a folder of parts)."""
-    schema = schema or LEDGER_TABLES.get(name)
+    schema = schema or LEDGER_TABLES.get(name) or SIDE_TABLES.get(name)
     df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
     return conform(df, schema) if schema is not None else df
 
@@ -50,7 +50,7 @@ class Ledger:
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in LEDGER_TABLES:
+        if name in LEDGER_TABLES or name in SIDE_TABLES:
             return self.table(name)
         raise AttributeError(name)
 

@@ -11,7 +11,7 @@ import time
 
 import pytest
 
-from receiptflow.schemas import LEDGER_TABLES
+from receiptflow.schemas import LEDGER_TABLES, SIDE_TABLES
 from receiptflow.session import build_session
 
 os.environ["TZ"] = "UTC"
@@ -72,7 +72,7 @@ def duck_rows(sql: str, data_dir: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in LEDGER_TABLES:
+    for name in (*LEDGER_TABLES, *SIDE_TABLES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con.execute(sql).fetchall()
 
