@@ -169,10 +169,12 @@ def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.js
         return f.read()
 
 
-def pack_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    return pack(materialize(token_pieces(docs, tokenizer_definition(tokenizer_dir)), "packing"))
+def pack_corpus(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Pieces of all documents with their token ids and places: the `ids` of a sequence_id, joined
+    by offset, are a training sequence. Without ids only the places are worked out."""
+    return pack(materialize(token_pieces(docs, tokenizer_definition(tokenizer_dir), with_ids=with_ids), "packing"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their places in packed sequences."""
-    return pack_corpus(documents(spark, data_dir))
+    return pack_corpus(documents(spark, data_dir), with_ids=False)

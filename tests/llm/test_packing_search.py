@@ -24,6 +24,22 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     assert n == len(got)
 
 
+def test_packed_sequences_hold_every_token(spark):
+    tokenizer = Tokenizer.from_str(packing.tokenizer_definition())
+    sequences, places = {}, {}
+    for r in packing.pack_corpus(frame(spark)).orderBy("sequence_id", "offset").collect():
+        sequence = sequences.setdefault(r.sequence_id, bytearray())
+        assert len(sequence) == 4 * r.offset
+        sequence += r.ids
+        places[r.doc_id, r.piece] = r.sequence_id, r.offset, r.length
+    for doc_id, text, *_ in rows():
+        got = []
+        for piece in range(sum(d == doc_id for d, _ in places)):
+            sequence, offset, length = places[doc_id, piece]
+            got += np.frombuffer(sequences[sequence], "<u4")[offset:offset + length].tolist()
+        assert got == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+
+
 def test_sequences_are_full_and_gapless(spark):
     sizes = np.random.default_rng(5).integers(1, 101, 3000).tolist() + [100] * 50
     pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(sizes)] + [(7, 0, sizes[7])], "doc_id long, piece int, length long")
