@@ -25,7 +25,7 @@ LEAF = 1024
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """(doc_id, fingerprint as a long). Words are lower-cased in A-Z only; a bit is set if more
+    """(doc_id, text_hash, fingerprint as a long). Words are lower-cased in A-Z only; a bit is set if more
     than half of the shingles' hashes have it. A text with fewer words than a shingle counts as
     one shingle, one without words (or null) has fingerprint 0."""
     def sign(batches):
@@ -36,7 +36,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
         bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
         for part in text_slices(batches):
             hashes, counts = [], []
-            for text in part.column(1).to_pylist():
+            for text in part.column(2).to_pylist():
                 ws = text.encode().translate(lower).split() if text else []
                 grams = zip(*(ws[i:] for i in range(shingle))) if len(ws) >= shingle else [ws] * bool(ws)
                 hashes += map(xxh64_intdigest, map(b" ".join, grams), repeat(SEED))
@@ -48,9 +48,11 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
             for lane in range(8):
                 votes = np.bincount(row + lanes[:, lane], minlength=n * 256).reshape(n, 256) @ bits
                 found[:, lane] = np.packbits(2 * votes > np.array(counts)[:, None], axis=1, bitorder="little")[:, 0]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found.view("<i8")[:, 0])], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(found.view("<i8")[:, 0])],
+                                             names=["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        sign, "doc_id long, text_hash long, fingerprint long")
 
 
 def grow_tree(sample, leaves: int) -> list[tuple[int, int]]:
@@ -123,27 +125,34 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, leaf: int = LEAF) -> Data
     return routed.groupBy("shard").applyInArrow(search, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fingerprint, component_id): documents are linked when their fingerprints differ in
-    at most `max_bits` bits, and a component's id is its smallest doc_id. A null doc_id gets a
-    fingerprint but never names a component that has other ids. One row per input row."""
+def _labelled(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """Fingerprints with `_label`, which tells components apart whatever ids they hold, and the
+    component's smallest doc_id."""
     signed = materialize(fingerprints(docs, shingle), "simhash")
     prints = materialize(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("_first")), "simhash")
     labels = components(links(prints, max_bits))
     groups = prints.join(labels, F.col("fingerprint") == F.col("node"), "left").select(
         F.col("fingerprint").alias("_f"), "_first", F.coalesce("label", "fingerprint").alias("_label"))
     first = groups.groupBy("_label").agg(F.min("_first").alias("component_id"))
-    return (signed.join(groups.join(first, "_label"), F.col("fingerprint") == F.col("_f"))
-            .select("doc_id", "fingerprint", "component_id"))
+    return signed.join(groups.join(first, "_label"), F.col("fingerprint") == F.col("_f"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """(doc_id, fingerprint, component_id): documents are linked when their fingerprints differ in
+    at most `max_bits` bits, and a component's id is its smallest doc_id. A null doc_id gets a
+    fingerprint but never names a component that has other ids. One row per input row."""
+    return _labelled(docs, shingle, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of every component, the one with the smallest doc_id, with its columns as they
-    came. Of rows that repeat a kept doc_id one stays."""
-    kept = (near_duplicates(docs, shingle, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n")))
-    df = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")))
-    once, often = df.where("_n = 1"), df.where("_n > 1").dropDuplicates(["_id"])
+    came. Rows are told apart by id and text, so null and repeated ids cost no component its
+    document; a null id is chosen only where there is no other."""
+    rows = _labelled(docs, shingle, max_bits).groupBy("_label", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("_n"))
+    kept = (rows.groupBy("_label").agg(F.min(F.struct(F.col("doc_id").isNull().alias("_none"), "doc_id", "text_hash", "_n")).alias("_row"))
+            .select(F.col("_row.doc_id").alias("_id"), F.col("_row.text_hash").alias("_hash"), "_row._n"))
+    df = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
+    once, often = df.where("_n = 1"), df.where("_n > 1").dropDuplicates(["_id", "_hash"])
     return once.unionByName(often).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

@@ -101,6 +101,13 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == frame(spark).columns
 
 
+def test_groups_without_ids_of_their_own_keep_a_document(spark):
+    texts = [f"{w} " * 30 + w[::-1] for w in ("alpha", "beta", "gamma", "delta")]
+    ids = [(None, 0), (None, 0), (None, 1), (7, 2), (7, 3), (8, 3), (None, 3)]
+    kept = simhash.keep_one(frame(spark, [(i, texts[t], None, None, 0, "", 0, "") for i, t in ids])).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted(zip(texts, (None, None, 7, 7)))
+
+
 def test_components_of_a_long_chain(spark):
     ids = np.random.default_rng(3).permutation(60).tolist()
     got = components(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")).collect()
