@@ -40,6 +40,8 @@ OPEN, CLOSE = "<turn>", "</turn>\n"
 #: Escapes inside texts and roles. After escaping, a backslash only ever starts one of these.
 ESCAPES = (("\\", "\\b"), ("<", "\\l"))
 LINE = ("\n", "\\n")
+#: Reads JSON texts of any length; variants take no string over 20,000,000 characters and no record over 128 MiB.
+ANY_LENGTH = {"maxStringLen": str(2 ** 31 - 1)}
 
 
 def field_paths(record: Column) -> Column:
@@ -52,8 +54,11 @@ def _turns(layout: Layout) -> Column:
         said = F.array(*[F.struct(F.lit(role).alias("role"), F.coalesce(
             F.try_variant_get("_v", f"$.{name}", "string"), F.lit("")).alias("text")) for name, role in layout.fields])
         return said
-    items = F.try_variant_get("_v", f"$.{layout.turns}", f"array<struct<`{layout.role}`:string,`{layout.text}`:string>>")
+    return _read_items(layout, F.try_variant_get(
+        "_v", f"$.{layout.turns}", f"array<struct<`{layout.role}`:string,`{layout.text}`:string>>"))
 
+
+def _read_items(layout: Layout, items: Column) -> Column:
     def turn(item: Column) -> Column:
         role = F.coalesce(item[layout.role], F.lit(""))
         known = role
@@ -64,17 +69,35 @@ def _turns(layout: Layout) -> Column:
     return F.transform(items, turn)
 
 
+def _long_turns(layout: Layout) -> tuple[Column, Column]:
+    """Whether a record too long for a variant has the layout, and its turns."""
+    names = lambda keys: F.array_sort(F.array_distinct(keys))
+    same = lambda keys, wanted: names(keys) == F.array(*[F.lit(n) for n in sorted(wanted)])
+    if layout.fields:
+        said = F.array(*[F.struct(F.lit(role).alias("role"), F.coalesce(F.col("_m")[name], F.lit("")).alias("text"))
+                         for name, role in layout.fields])
+        return same(F.map_keys("_m"), [name for name, _ in layout.fields]), said
+    items = F.from_json(F.col("_m")[layout.turns], "array<map<string,string>>", ANY_LENGTH)
+    match = same(F.map_keys("_m"), [layout.turns]) & same(
+        F.flatten(F.transform(items, lambda i: F.coalesce(F.map_keys(i), F.array().cast("array<string>")))), [layout.role, layout.text])
+    return match, _read_items(layout, items)
+
+
 def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Adds `layout` and `turns` (role, text) to rows with a JSON text column `record`. Nulls read
     as empty. A record that is no JSON or matches no layout keeps its row with both null."""
     df = records.withColumn("_v", F.try_parse_json("record"))
-    df = df.withColumn("_f", F.xxhash64(field_paths(F.col("_v"))))
+    df = df.withColumn("_f", F.xxhash64(field_paths(F.col("_v")))).withColumn(
+        "_m", F.when(F.col("_v").isNull(), F.from_json("record", "map<string,string>", ANY_LENGTH)))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role:string,text:string>>")
     for layout in layouts:
         match = F.col("_f") == F.xxhash64(F.lit(layout.paths))
         name = F.when(match, F.lit(layout.name)).otherwise(name)
         turns = F.when(match, _turns(layout)).otherwise(turns)
-    return df.withColumn("layout", name).withColumn("turns", turns).drop("_v", "_f")
+        match, said = _long_turns(layout)
+        match = F.col("_m").isNotNull() & match
+        name, turns = F.when(match, F.lit(layout.name)).otherwise(name), F.when(match, said).otherwise(turns)
+    return df.withColumn("layout", name).withColumn("turns", turns).drop("_v", "_f", "_m")
 
 
 def escape(text: Column) -> Column:
