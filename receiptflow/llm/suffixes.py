@@ -102,11 +102,12 @@ def _runs(flags, breaks):
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, clean): `clean` (binary) is what remains of the text's
     UTF-8 bytes without every byte under a LENGTH-byte string that also starts anywhere else in
-    the corpus, the same document included; `n_spans` counts the maximal removed runs.
+    the corpus, the same document included; `n_spans` counts the maximal removed runs. Rows are
+    told apart by id and text, so ids may be null or repeat.
 
     Strings are judged on the texts as they came. A null text is empty. Repeated rows are copies
     of each other like any two equal documents."""
-    docs = docs.select(doc_key().alias("_key"), "doc_id", "text")
+    docs = docs.select(doc_key().alias("_key"), F.xxhash64("text").alias("_hash"), "doc_id", "text")
     bits = sketch(docs.select("text"), lambda texts: _windows(_encoded(texts))[3])
 
     def suspects(batches):
@@ -114,7 +115,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         import numpy as np
         import pyarrow as pa
         for part in text_slices(batches, SLICE_BYTES):
-            texts = _encoded(part.column(1).to_pylist())
+            texts = _encoded(part.column(2).to_pylist())
             data, starts, least, _ = _windows(texts)
             again = seen_again(bits.value, least)
             starts, least = starts[again], least[again]
@@ -130,8 +131,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 several[same] |= same != i
             kept = np.fromiter(known.values(), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(least[begin[kept]].view(np.int64)), part.column(0).take(pa.array(row[kept])), pa.array(place[kept]),
-                 pa.array(several[kept]), pa.array(list(known), pa.binary())], names=["anchor", "_key", "start", "several", "piece"])
+                [pa.array(least[begin[kept]].view(np.int64)), part.column(0).take(pa.array(row[kept])),
+                 part.column(1).take(pa.array(row[kept])), pa.array(place[kept]),
+                 pa.array(several[kept]), pa.array(list(known), pa.binary())], names=["anchor", "_key", "_hash", "start", "several", "piece"])
 
     def singles(batches):
         """Stretches of suspect windows that turn out to occur once."""
@@ -152,8 +154,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             twin = has_twin(np.concatenate([data, np.zeros(2 * WORD, np.uint8)]), offsets[row] + within, group)
             begin, count = _runs(~twin & ~table.column("several").to_numpy()[row], within == 0)
             return pa.RecordBatch.from_arrays(
-                [pa.array(table.column("_key").to_numpy()[row[begin]]), pa.array(table.column("start").to_numpy()[row[begin]] + within[begin]),
-                 pa.array(count)], names=["_k", "start", "n"])
+                [pa.array(table.column("_key").to_numpy()[row[begin]]), pa.array(table.column("_hash").to_numpy()[row[begin]]),
+                 pa.array(table.column("start").to_numpy()[row[begin]] + within[begin]),
+                 pa.array(count)], names=["_k", "_h", "start", "n"])
 
         held = []
         for batch in batches:
@@ -197,10 +200,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [part.column(0), pa.array(sizes.astype(np.int64)), pa.array(per_text(np.flatnonzero(gone))),
                  pa.array(per_text(spans)), pa.array(rows, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "clean"])
 
-    once = (docs.select("_key", "text").mapInArrow(suspects, "anchor long, _key long, start long, several boolean, piece binary")
-            .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(singles, "_k long, start long, n long")
-            .groupBy("_k").agg(F.collect_list(F.struct("start", "n")).alias("once")))
-    return (docs.join(once, F.col("_key") == F.col("_k"), "left").select(F.col("doc_id").cast("long"), "once", "text")
+    once = (docs.select("_key", "_hash", "text").mapInArrow(suspects, "anchor long, _key long, _hash long, start long, several boolean, piece binary")
+            .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(singles, "_k long, _h long, start long, n long")
+            .groupBy("_k", "_h").agg(F.collect_list(F.struct("start", "n")).alias("once")))
+    return (docs.join(once, (F.col("_key") == F.col("_k")) & (F.col("_hash") == F.col("_h")), "left").select(F.col("doc_id").cast("long"), "once", "text")
             .mapInArrow(clean, "doc_id long, n_bytes long, n_removed long, n_spans long, clean binary"))
 
 

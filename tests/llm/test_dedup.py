@@ -48,6 +48,15 @@ def test_bytes_of_repeated_strings_go(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("doc_id", [None, 4])
+def test_repeated_bytes_go_whatever_the_ids(spark, doc_id):
+    letters = np.random.default_rng(8).integers(97, 123, 1100).astype(np.uint8).tobytes().decode()
+    shared, one, two = letters[:300], letters[300:700], letters[700:]
+    data = [(doc_id, t, None, None, 0, "", 0, "") for t in (shared + one, two[:100] + shared)]
+    got = suffixes.remove_repeats(frame(spark, data)).collect()
+    assert sorted((r.n_removed, bytes(r.clean).decode()) for r in got) == sorted([(300, one), (300, two[:100])])
+
+
 def test_suffixes_that_differ_late_are_told_apart():
     base = bytes(range(65, 90)) * 8
     strings = [base, base, base[:150] + b"!" + base[151:], base[:199] + b"!", base[:150] + b"!" + base[151:199] + b"?"]
