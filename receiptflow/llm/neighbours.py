@@ -19,6 +19,8 @@ SAMPLE = 16_384
 PROBED = 0.8
 #: Vectors one task scans at a time: longer lists are cut.
 SHARD = 8_192
+#: Queries that meet a shard at a time, about: more come in several blocks.
+QUERIES = 8_192
 COLUMNS = 16
 #: Standard errors by which an estimate must exceed the limit before a candidate is abandoned.
 ERRORS = 3.0
@@ -34,6 +36,11 @@ def usable(vectors: DataFrame, id_column: str, column: str) -> DataFrame:
     return df.where(F.size("vector") == (sizes[0]["d"] if sizes else 0))
 
 
+def in_blocks(queries: DataFrame, n: int) -> DataFrame:
+    """Adds `block`, which deals n queries (column query_id) out to blocks of about QUERIES."""
+    return queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(max(1, -(-n // QUERIES)))).cast("int"))
+
+
 def fit_centroids(sample, n: int, rounds: int = 8):
     """Centroids of n lists by Lloyd's algorithm over the sample."""
     import numpy as np
@@ -132,8 +139,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str
 
     counts = F.array(*[F.lit(int(s)) for s in shards])
     cut = listed.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.get(counts, F.col("list"))).cast("int"))
-    sent = asked.mapInArrow(probe, "list int, shard int, query_id long, vector array<double>")
-    found = cut.groupBy("list", "shard").cogroup(sent.groupBy("list", "shard")).applyInArrow(scan, "query_id long, vec_id long, score double")
+    n_asked = asked.count()
+    cut = cut.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(1, -(-n_asked // QUERIES)) - 1))))
+    sent = in_blocks(asked.mapInArrow(probe, "list int, shard int, query_id long, vector array<double>"), n_asked)
+    keys = ("list", "shard", "block")
+    found = cut.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(scan, "query_id long, vec_id long, score double")
     best = found.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "vec_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("rank", "b")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), "b.vec_id", "b.score")

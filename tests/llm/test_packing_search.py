@@ -73,6 +73,16 @@ def test_neighbours_reach_their_recall(spark):
     assert [v for v, _ in got[0]] == list(range(200, 210))
 
 
+def test_many_queries_come_in_blocks(spark, monkeypatch):
+    points = np.random.default_rng(7).normal(size=(300, 8)).tolist()
+    df = spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<double>")
+    whole = sorted(map(tuple, neighbours.nearest(df, df).collect()))
+    monkeypatch.setattr(neighbours, "QUERIES", 50)
+    sizes = [r["count"] for r in neighbours.in_blocks(df.withColumnRenamed("vec_id", "query_id"), 300).groupBy("block").count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 100
+    assert sorted(map(tuple, neighbours.nearest(df, df).collect())) == whole
+
+
 def test_few_vectors_are_all_returned(spark):
     df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(4)], "vec_id long, embedding array<double>")
     assert [(r.rank, r.vec_id) for r in neighbours.nearest(df, df.where("vec_id = 0")).orderBy("rank").collect()] == [(1, 1), (2, 2), (3, 3)]
