@@ -102,14 +102,13 @@ def features(text, most: int) -> list[bytes]:
 
 
 def drawn(data, target, most=1, buckets=10_000) -> dict:
-    count = lambda texts: [sum(1 for t in texts for f in features(t, most) if zlib.crc32(f) % buckets == b) for b in range(buckets)]
-    if buckets == 10_000:
-        def count(texts):
-            total = [0] * buckets
-            for t in texts:
-                for f in features(t, most):
-                    total[zlib.crc32(f) % buckets] += 1
-            return total
+    def count(texts):
+        total = [0] * buckets
+        for text in texts:
+            for f in features(text, most):
+                total[zlib.crc32(f) % buckets] += 1
+        return total
+
     s, t = count([r[1] for r in data]), count(target)
     gain = [math.floor(1000 * math.log((b + 1) * (sum(s) + buckets) / ((a + 1) * (sum(t) + buckets)))) for a, b in zip(s, t)]
     found = {}
