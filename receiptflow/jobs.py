@@ -419,29 +419,34 @@ def stream_verify_scans(spark: SparkSession, data_dir: str, max_files_per_trigge
 
 # The whole command log.
 
-def run_request_log(spark: SparkSession, data_dir: str) -> command_log.LogResult:
-    t = Ledger(spark, data_dir)
-    return command_log.apply_request_log(t.requests, {name: t.table(name) for name in LEDGER_TABLES})
-
-
-def apply_request_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decisions of every request of the log, applied in seq order. They are written together with
-    the new snapshots of every table (payments and audit events included), to `output_dir` or a
-    fresh folder below the shared checkpoint folder, and returned as written."""
+def apply_request_log(spark: SparkSession, data_dir: str, output_dir: str | None = None, log: str = "requests") -> DataFrame:
+    """Decisions of every request of a log table, applied in seq order. They are written together
+    with new snapshots of the tables that commands change (payments included) and the new audit
+    events, to `output_dir` or a fresh folder below the shared checkpoint folder, and returned as
+    written."""
     target = output_dir or fresh_folder(spark, "request_log")
-    result = run_request_log(spark, data_dir)
+    t = Ledger(spark, data_dir)
+    result = command_log.apply_request_log(t.table(log), {name: t.table(name) for name in LEDGER_TABLES})
+    outputs.write_table(result.decisions, target, "request_decisions")
     for name, df in result.tables.items():
         outputs.write_table(df, target, name)
-    outputs.write_table(result.decisions, target, "request_decisions")
+    outputs.write_table(result.events, target, "audit_events_new")
     return spark.read.parquet(os.path.join(target, "request_decisions"))
 
 
-def stream_apply_requests(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def apply_life_cycles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The log of whole life cycles, in which requests name their target by the request that makes
+    it, applied to the ledger like `apply_request_log`."""
+    return apply_request_log(spark, data_dir, output_dir, log="flow_requests")
+
+
+def stream_apply_requests(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                          log: str = "requests") -> DataFrame:
     """The command stream applied batch by batch to the ledger snapshots; returns every decision."""
     t = Ledger(spark, data_dir)
     initial = {name: t.table(name) for name in LEDGER_TABLES if name != "requests"}
     run = fresh_folder(spark, "streams/apply_requests")
-    q = request_stream.start_request_stream(spark, os.path.join(data_dir, "requests.parquet"), initial,
+    q = request_stream.start_request_stream(spark, os.path.join(data_dir, f"{log}.parquet"), initial,
                                             os.path.join(run, "state"), os.path.join(run, "checkpoint"),
                                             max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()

@@ -1,57 +1,53 @@
 """Running the whole command log against the ledger, in seq order, as one Spark job.
 
-Every command sees the effects of the commands before it. Most of that order dependence is local
-to one object and needs no sequential processing:
-
-* a tank, contract, release order or dispute only ever leaves its open state once, so the first
-  request by seq that passes every other check wins it and later ones fail (as in the batch jobs);
-* intake and issue do not depend on other requests of the log.
-
-What is truly sequential is the life of a receipt. Settlement, release confirmation and filing a
-dispute set its status outright; between two such resets the status can only move along
-disputed -> active -> advance_active -> pending_sale, through the first resolution, the first
-eligible advance or sale and the first eligible sale after an advance. So the status before each
-request follows from a running "last reset before me" (a window ordered by seq) and three
-first-occurrence minima per segment between resets. Advances are repaid first in, first out: the
-queue length is a running sum minus its running minimum (the Lindley recursion), and the j-th
-settlement that finds the queue non-empty repays the j-th advance to arrive. The same running
-sums tell a scan whether an advance is active and a dispute open at that moment.
-
-The running values are computed per receipt with range partitioning on (receipt, seq), so a
-receipt holding a large share of the log is spread over many tasks (operators.running); the
-per-segment minima are grouped aggregates, partially computed before their shuffle; lookups are
-reduced to one row per id before they are joined.
-
-Objects created by the log get deterministic ids and are appended to the snapshots. Lots, receipts
-and disputes created by a request can be addressed by later requests of the same log (a lookup
-finds only objects older than the request). Contracts and release orders created in the log are
-addressable from the next run on: whether they exist depends on the receipt's status timeline,
-which in turn depends on their settlement and confirmation.
+Every command sees the effects of the commands before it. The job works in four steps:
+
+1. Requests may name an object by the request that makes it. Such references become the object's
+   own id, which is known beforehand.
+2. Checks that do not depend on the order of the log (user, role, inputs, whether the target can
+   exist) are joins. Objects that the log may make take part in them; a lookup only finds what is
+   older than the request.
+3. What depends on the order is the life of each receipt, which `life_cycles` replays.
+4. The new rows, changes and audit events follow from the written decisions.
+
+Only tables that commands can change get a new snapshot, and new audit events are a table of their
+own. The outcome is the same if the log is cut into parts that are applied one after another.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from receiptflow.constants import PLATFORM_ENTITY_ID
 from receiptflow.functions.ids import business_id
 from receiptflow.functions.scans import scan_receipt_id
 from receiptflow.operators import workflows as wf
-from receiptflow.operators.dedupe import first_per_key
+from receiptflow.operators.access import requests_of
+from receiptflow.operators.dedupe import first_per_key, join_reduced
 from receiptflow.operators.ledger import append_rows, update_by_key
-from receiptflow.operators.running import running_by_key
-from receiptflow.sources.tables import materialize as stage_table
-from receiptflow.operators.registry import NO_ID, NOT_FOUND, VERIFIED, WARNING, current_receipts, scans_of
-
-KNOWN_COMMANDS = ("scan", "assign_tank", "intake", "issue", "advance", "sell", "settle", "order_release",
-                  "confirm_release", "dispute", "resolve")
-RESETS = {"settle": "sold", "confirm_release": "released", "dispute": "disputed"}
-END_OF_LOG = (1 << 62)
+from receiptflow.operators.registry import NO_ID, NOT_FOUND, current_receipts, expired_at, scans_of, verdict
+from receiptflow.plans.life_cycles import replay, steps_of
+from receiptflow.schemas import PAYMENTS
+from receiptflow.sources.tables import materialize
+
+#: For each command that names an object the log can make: the field, the making command and the id's prefix.
+REFERENCES = {
+    "issue": ("lot_id", "intake", "LOT"),
+    **dict.fromkeys(("advance", "sell", "order_release", "dispute"), ("receipt_id", "issue", "DWR")),
+    "settle": ("contract_id", "sell", "SC"),
+    "confirm_release": ("release_order_id", "order_release", "RO"),
+    "resolve": ("dispute_id", "dispute", "DSP"),
+}
+KNOWN_COMMANDS = ("scan", "assign_tank", "intake", *REFERENCES)
+#: Tables that the log can change; `payments` starts empty if there is none.
+CHANGING_TABLES = ("tanks", "dairy_lots", "dwr_receipts", "advances", "sales_contracts", "payments", "release_orders", "disputes")
 
 
 class LogResult:
-    """Decisions of the log, plus its new snapshots and audit events, built on first use (their
-    plans are large, and a caller that only reports decisions never pays for them)."""
+    """Decisions of the log, plus new snapshots of the tables it changes and its audit events, both
+    planned on first use."""
 
     def __init__(self, decisions: DataFrame, build_effects):
         self.decisions = decisions
@@ -72,282 +68,175 @@ class LogResult:
         return self._get()[1]
 
 
-def _timeline_rows(df: DataFrame, kind: str, receipt: str) -> DataFrame:
-    return df.select(F.col(receipt).alias("receipt_id"), "seq", "request_id", F.lit(kind).alias("kind"))
-
-
-def receipt_status_timeline(rows: DataFrame, receipts: DataFrame) -> DataFrame:
-    """status_before for every (receipt_id, seq, request_id, kind) row.
-
-    kinds: advance, sell (eligible requests), resolve and the resets (accepted requests), and any
-    read-only kind (order_release, scan, end). The last reset before each row is a running
-    maximum per receipt (hot-key safe, see operators.running); the first resolution and the first
-    moves of each segment are grouped minima, partially aggregated before their shuffle."""
-    initial = current_receipts(receipts.select("receipt_id", "status", "seq")) \
-        .select("receipt_id", F.col("status").alias("initial_status"))
-    t = rows.join(initial, "receipt_id", "left")
-    reset_status = F.lit(None).cast("string")
-    for kind, status in RESETS.items():
-        reset_status = F.when(F.col("kind") == kind, F.lit(status)).otherwise(reset_status)
-    t = t.withColumn("reset_status", reset_status) \
-        .withColumn("reset_seq", F.when(F.col("reset_status").isNotNull(), F.col("seq")))
-    t = running_by_key(t, "receipt_id", ["seq", "request_id"], maxes=["reset_seq"])
-    t = t.withColumn("seg", F.coalesce(F.col("reset_seq_max_prev"), F.lit(-1).cast("long")))
-    resets = t.where(F.col("reset_status").isNotNull()).select(
-        "receipt_id", F.col("seq").alias("seg"), F.col("reset_status").alias("seg_status"))
-    t = materialize(t.join(resets, ["receipt_id", "seg"], "left")
-                    .withColumn("s0", F.coalesce(F.col("seg_status"), F.col("initial_status")))
-                    .select("receipt_id", "seq", "request_id", "kind", "seg", "s0"))
-    keys = ["receipt_id", "seg"]
-    t = t.join(t.groupBy(*keys).agg(F.min(F.when(F.col("kind") == "resolve", F.col("seq"))).alias("t_res")), keys)
-    a_start = F.when(F.col("s0") == "disputed", F.col("t_res")).when(F.col("s0") == "active", F.lit(-1))
-    t = t.withColumn("a_start", a_start)
-    moves = F.col("kind").isin("advance", "sell") & (F.col("seq") > F.col("a_start"))
-    t = t.join(t.groupBy(*keys).agg(F.min(F.when(moves, F.col("seq"))).alias("t1"),
-                                    F.min_by(F.col("kind"), F.when(moves, F.col("seq"))).alias("kind1")), keys)
-    b_start = F.when(F.col("s0") == "advance_active", F.lit(-1)).when(F.col("kind1") == "advance", F.col("t1"))
-    t = t.withColumn("b_start", b_start)
-    sells = (F.col("kind") == "sell") & (F.col("seq") > F.col("b_start"))
-    t = t.join(t.groupBy(*keys).agg(F.min(F.when(sells, F.col("seq"))).alias("t2")), keys)
-    x = F.col("seq")
-    after_advance = F.when(F.col("t2").isNull() | (x <= F.col("t2")), F.lit("advance_active")) \
-        .otherwise(F.lit("pending_sale"))
-    active_phase = (F.when(F.col("t1").isNull() | (x <= F.col("t1")), F.lit("active"))
-                    .when(F.col("kind1") == "sell", F.lit("pending_sale"))
-                    .otherwise(after_advance))
-    status_before = (F.when((F.col("s0") == "disputed") & (F.col("t_res").isNull() | (x <= F.col("t_res"))),
-                            F.lit("disputed"))
-                     .when(F.col("a_start").isNotNull(), active_phase)
-                     .when(F.col("s0") == "advance_active", after_advance)
-                     .otherwise(F.col("s0")))
-    return t.select("receipt_id", "seq", "request_id", "kind", status_before.alias("status_before"))
-
-
-def status_after(kind: Column, before: Column, accepted: Column) -> Column:
-    out = before
-    out = F.when(accepted & (kind == "advance"), F.lit("advance_active")).otherwise(out)
-    out = F.when(accepted & (kind == "sell"), F.lit("pending_sale")).otherwise(out)
-    out = F.when(accepted & (kind == "resolve") & (before == "disputed"), F.lit("active")).otherwise(out)
-    for k, status in RESETS.items():
-        out = F.when(accepted & (kind == k), F.lit(status)).otherwise(out)
-    return out
-
-
-def queue_timeline(rows: DataFrame) -> DataFrame:
-    """Running advance queue and open-dispute count per receipt.
-
-    rows: receipt_id, seq, request_id, kind, q (+1 arrival, -1 settlement, 0 otherwise),
-    dq (+1 dispute filed, -1 resolved, 0 otherwise). The queue length is the running sum of q
-    minus its running minimum (floored at 0); a settlement is served when the queue was not empty,
-    and the j-th served settlement takes the j-th arrival."""
-    r = rows.withColumn("dep", (F.col("q") < 0).cast("long")).withColumn("arr", (F.col("q") > 0).cast("long"))
-    t = running_by_key(r, "receipt_id", ["seq", "request_id"], sums=["q", "dq", "dep", "arr"])
-    zero = F.lit(0).cast("long")
-    t = t.withColumn("net", F.col("q_sum")) \
-        .withColumn("low", F.least(zero, F.col("q_low"))) \
-        .withColumn("prev_low", F.least(zero, F.coalesce(F.col("q_low_prev"), zero))) \
-        .withColumn("open_delta", F.col("dq_sum"))
-    served = (F.col("q") < 0) & (F.col("net") >= F.col("prev_low"))
-    return t.withColumn("served", served) \
-        .withColumn("serve_index", F.when(served, F.col("dep_sum") + F.col("low"))) \
-        .withColumn("arrival_index", F.when(F.col("q") > 0, F.col("arr_sum"))) \
-        .withColumn("queue_after", F.col("net") - F.col("low"))
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    return stage_table(df, "command-log")
+def resolve_references(requests: DataFrame, decided: DataFrame | None = None) -> DataFrame:
+    """Requests that name the making request of their target get the target's own id instead.
+
+    Makers are looked up in `requests` and in `decided`, the decisions of earlier parts of the log.
+    A reference to a request of another kind, or to one that made nothing, stays as it is and will
+    lead nowhere."""
+    fields = sorted({field for field, _, _ in REFERENCES.values()})
+    named, wanted = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for command, (field, maker, _) in REFERENCES.items():
+        named = F.when(F.col("command") == command, F.col(field)).otherwise(named)
+        wanted = F.when(F.col("command") == command, F.lit(maker)).otherwise(wanted)
+    made = F.lit(None).cast("string")
+    for _, maker, prefix in REFERENCES.values():
+        made = F.when(F.col("command") == maker, business_id(prefix, F.col("request_id"), F.col("ts"))).otherwise(made)
+    makers = requests_of(requests, None).select("request_id", F.col("command").alias("__maker"), made.alias("__made"))
+    if decided is not None:
+        makers = makers.unionByName(decided.select("request_id", F.col("command").alias("__maker"), F.col("created_id").alias("__made")))
+    makers = makers.where(F.col("__made").isNotNull())
+    df = join_reduced(requests.withColumn("__named", named).withColumn("__wanted", wanted), "__named", makers, "request_id")
+    fits = F.col("__maker") == F.col("__wanted")
+    swapped = {f: F.when(fits & F.col("command").isin(*[c for c, r in REFERENCES.items() if r[0] == f]), F.col("__made"))
+               .otherwise(F.col(f)).alias(f) for f in fields}
+    return df.select(*[swapped.get(c, F.col(c)) for c in requests.columns])
 
 
 def materialize_together(parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Materialize several intermediate results in one job (their branches run in parallel) by
     stacking them into one table tagged with their name, then split them again."""
-    stacked = None
-    for name, df in parts.items():
-        tagged = df.withColumn("__part", F.lit(name))
-        stacked = tagged if stacked is None else stacked.unionByName(tagged, allowMissingColumns=True)
-    stored = materialize(stacked)
+    tagged = [df.withColumn("__part", F.lit(name)) for name, df in parts.items()]
+    stored = materialize(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged), "command-log")
     return {name: stored.where(F.col("__part") == name).select(*df.columns) for name, df in parts.items()}
 
 
-def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str = PLATFORM_ENTITY_ID) -> LogResult:
-    """Apply every request of the log in seq order; `t` holds the twelve ledger snapshots.
+def _in_order(df: DataFrame) -> DataFrame:
+    """Decisions of a batch in which the first request for a target wins, in the terms of a log:
+    later ones find the target no longer free."""
+    return df.withColumn("reason", F.when(F.col("reason") == "duplicate_target", "guard_failed").otherwise(F.col("reason")))
+
+
+def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str = PLATFORM_ENTITY_ID,
+                      decided: DataFrame | None = None) -> LogResult:
+    """Apply every request of the log in seq order; `t` holds the ledger snapshots, and `decided`
+    the decisions of earlier parts of the log, if any.
 
     `decisions` has one row per distinct request: request_id, seq, command, target_id (the object
     the command names), receipt_id (the receipt it moves or verifies), accepted, reason (the first
-    failing check, 'guard_failed' when the receipt's status at that moment forbids it,
+    failing check; 'guard_failed' when the target's or receipt's status at that moment forbids it,
     'unknown_command' for other commands), created_id (the id of the record it created),
     status_before and status_after (the receipt's status around the request) and verdict (for
     scans: NO_ID, NOT_FOUND, VERIFIED or WARNING at the scan's time, seeing earlier disputes).
-    `tables` and `events` hold the snapshots after the log and its audit events."""
-    acc = t["accounts"]
-    # Commands whose outcome does not depend on the receipt's moving status. Objects they create
-    # (lots, receipts, disputes) join the tables that later requests look up; a lookup only finds
-    # objects older than the request.
-    assign = wf.assign_tanks(requests, t["tanks"], acc)
-    intake = wf.intake_lots(requests, t["tanks"], t["custodians"], t["entities"], acc, t["dairy_lots"])
-    lots = materialize(intake.tables["dairy_lots"])
-    issue = wf.issue_receipts(requests, lots, t["entities"], t["custodians"], t["dwr_receipts"], acc)
-    receipts = materialize(issue.tables["dwr_receipts"])
-    filed = wf.checked_disputes(requests, receipts, acc)
-    new_disputes, _ = wf.dispute_effects(filed.where(F.col("accepted")))
-    disputes = materialize(append_rows(t["disputes"], new_disputes))
-    checked = materialize_together({
-        "settle": wf.checked_settlements(requests, t["sales_contracts"], acc)
-        .withColumn("receipt_id", F.when(F.col("accepted"), F.col("con_receipt_id"))),
-        "confirm": wf.checked_confirmations(requests, t["release_orders"], receipts, acc),
-        "dispute": filed,
-        "resolve": wf.checked_resolutions(requests, disputes, receipts, acc),
-        # Commands guarded by the receipt's status at their time: eligible = every other check passed.
-        "advance": wf.checked_advances(requests, receipts, lots, t["entities"], acc, check_status=False),
+    `tables` holds the snapshots after the log and `events` its audit events."""
+    acc, ok = t["accounts"], F.col("accepted")
+    requests = materialize(resolve_references(requests, decided), "command-log")
+
+    first = materialize_together({"assign_tank": wf.checked_tank_assignments(requests, t["tanks"], acc),
+                                  "intake": wf.checked_intakes(requests, t["tanks"], t["custodians"], t["entities"], acc)})
+    new_lots, intake_events = wf.intake_effects(first["intake"].where(ok))
+    lots = append_rows(t["dairy_lots"], new_lots)
+    issue = materialize(wf.checked_issues(requests, lots, t["entities"], t["custodians"], t["dwr_receipts"], acc), "command-log")
+    new_receipts, issue_events = wf.issue_effects(issue.where(ok))
+    receipts = append_rows(t["dwr_receipts"], new_receipts)
+
+    second = materialize_together({
+        "advance": wf.with_advance_terms(wf.checked_advances(requests, receipts, lots, t["entities"], acc, check_status=False)),
         "sell": wf.checked_sales(requests, receipts, acc, check_status=False),
-        "order": wf.checked_release_orders(requests, receipts, acc, check_status=False),
-        "scans": scans_of(requests).select("request_id", "seq", "ts", scan_receipt_id("scan_text").alias("receipt_id")),
+        "order_release": wf.checked_release_orders(requests, receipts, acc, check_status=False).withColumn(
+            "release_order_id", wf.when_accepted(business_id("RO", F.col("request_id"), F.col("ts")))),
+        "dispute": wf.checked_disputes(requests, receipts, acc),
+        "scan": join_reduced(
+            scans_of(requests).select("request_id", "seq", "ts", scan_receipt_id("scan_text").alias("receipt_id")), "receipt_id",
+            current_receipts(receipts.select("receipt_id", "expiry_ts", "seq")).select(
+                "receipt_id", "expiry_ts", F.col("seq").alias("born_seq"))).withColumn("accepted", F.lit(True)),
     })
-    settle, confirm, dispute, resolve = checked["settle"], checked["confirm"], checked["dispute"], checked["resolve"]
-    advance, sell, order, scans = checked["advance"], checked["sell"], checked["order"], checked["scans"]
-    born = current_receipts(receipts.select("receipt_id", "expiry_ts", "seq")).select(
-        "receipt_id", F.col("seq").alias("born_seq"), "expiry_ts")
-    found_scans = scans.join(born, "receipt_id").where(F.col("born_seq") < F.col("seq")) \
-        .select("request_id", "seq", "ts", "receipt_id")
-
-    ok = F.col("accepted")
-    rows = (_timeline_rows(advance.where(ok), "advance", "receipt_id")
-            .unionByName(_timeline_rows(sell.where(ok), "sell", "receipt_id"))
-            .unionByName(_timeline_rows(order.where(ok), "order_release", "receipt_id"))
-            .unionByName(_timeline_rows(settle.where(ok), "settle", "con_receipt_id"))
-            .unionByName(_timeline_rows(confirm.where(ok), "confirm_release", "ord_receipt_id"))
-            .unionByName(_timeline_rows(dispute.where(ok), "dispute", "receipt_id"))
-            .unionByName(_timeline_rows(resolve.where(ok), "resolve", "dsp_receipt_id"))
-            .unionByName(_timeline_rows(found_scans, "scan", "receipt_id")))
-    ends = rows.select("receipt_id").distinct().select("receipt_id", F.lit(END_OF_LOG).cast("long").alias("seq"),
-                                                       F.lit(None).cast("string").alias("request_id"),
-                                                       F.lit("end").alias("kind"))
-    timeline = materialize(receipt_status_timeline(rows.unionByName(ends), receipts))
-    before = timeline.where(F.col("kind") != "end").select("request_id", "status_before")
-    final_status = timeline.where(F.col("kind") == "end").select("receipt_id", F.col("status_before").alias("status"))
-
-    guard = {"advance": ["active"], "sell": ["active", "advance_active"], "order_release": ["sold"]}
-
-    def gate(d: DataFrame, kind: str) -> DataFrame:
-        j = d.join(before, "request_id", "left")
-        passes = F.coalesce(F.col("status_before").isin(*guard[kind]), F.lit(False))
-        reason = F.when(F.col("accepted") & ~passes, F.lit("guard_failed")).otherwise(F.col("reason"))
-        return j.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-
-    gated = materialize_together({
-        "advance": wf.with_advance_terms(gate(advance, "advance")),
-        "sell": gate(sell, "sell"),
-        "order": wf.flag_repeated_orders(gate(order, "order_release"), t["release_orders"]),
+    contracts = append_rows(t["sales_contracts"], wf.sale_effects(second["sell"].where(ok))[0])
+    orders = append_rows(t["release_orders"], wf.release_order_effects(
+        second["order_release"].where(ok).withColumn("custodian_id", F.col("rec_custodian_id")))[0])
+    disputes = append_rows(t["disputes"], wf.dispute_effects(second["dispute"].where(ok))[0])
+    third = materialize_together({
+        "settle": wf.checked_settlements(requests, contracts, acc, check_status=False),
+        "confirm_release": wf.checked_confirmations(requests, orders, receipts, acc, check_status=False),
+        "resolve": wf.checked_resolutions(requests, disputes, receipts, acc, check_status=False),
     })
-    advance, sell, order = gated["advance"], gated["sell"], gated["order"]
-
-    # Advance queue (first in, first out) and open disputes, per receipt, in seq order.
-    init_adv = wf.active_advances(t["advances"])
-    arrivals = (init_adv.select("receipt_id", "seq", F.col("advance_id").alias("request_id"), F.lit("queued").alias("kind"),
-                                "advance_id", "advance_xof", "fee_xof")
-                .unionByName(advance.where(ok).select("receipt_id", "seq", "request_id", F.lit("advance").alias("kind"),
-                                                      "advance_id", "advance_xof", "fee_xof")))
-    q_rows = (arrivals.select("receipt_id", "seq", "request_id", "kind", F.lit(1).alias("q"), F.lit(0).alias("dq"))
-              .unionByName(_timeline_rows(settle.where(ok), "settle", "con_receipt_id")
-                           .withColumn("q", F.lit(-1)).withColumn("dq", F.lit(0)))
-              .unionByName(_timeline_rows(dispute.where(ok), "dispute", "receipt_id")
-                           .withColumn("q", F.lit(0)).withColumn("dq", F.lit(1)))
-              .unionByName(_timeline_rows(resolve.where(ok), "resolve", "dsp_receipt_id")
-                           .withColumn("q", F.lit(0)).withColumn("dq", F.lit(-1)))
-              .unionByName(_timeline_rows(found_scans, "scan", "receipt_id")
-                           .withColumn("q", F.lit(0)).withColumn("dq", F.lit(0))))
-    queue = materialize(queue_timeline(q_rows))
-    open_initial = first_per_key(t["disputes"].select("dispute_id", "receipt_id", "status", "seq"), "dispute_id") \
-        .where(F.col("status") == "open").groupBy("receipt_id").agg(F.count("dispute_id").alias("open_initial"))
-    queue = queue.join(open_initial, "receipt_id", "left") \
-        .withColumn("open_now", F.coalesce(F.col("open_initial"), F.lit(0)) + F.col("open_delta"))
-    # Snapshots after the log, built on demand.
+    checked = {**first, "issue": issue, **second, **third}
+
+    found = F.col("born_seq") < F.col("seq")
+    steps = reduce(DataFrame.unionByName, [
+        steps_of(checked["advance"].where(ok), "advance", "receipt_id", "advance_id"),
+        steps_of(checked["sell"].where(ok), "sell", "receipt_id", "contract_id"),
+        steps_of(checked["order_release"].where(ok), "order_release", "receipt_id", "release_order_id"),
+        steps_of(checked["dispute"].where(ok), "dispute", "receipt_id", "dispute_id"),
+        steps_of(checked["scan"].where(found), "scan", "receipt_id", "request_id"),
+        steps_of(checked["settle"].where(ok), "settle", "con_receipt_id", "contract_id", F.col("con_status").eqNullSafe("pending_payment")),
+        steps_of(checked["confirm_release"].where(ok), "confirm_release", "ord_receipt_id", "release_order_id",
+                 F.col("ord_status").eqNullSafe("pending")),
+        steps_of(checked["resolve"].where(ok), "resolve", "dsp_receipt_id", "dispute_id", F.col("dsp_status").eqNullSafe("open")),
+    ])
+    active = wf.active_advances(t["advances"])
+    open_disputes = first_per_key(t["disputes"].select("dispute_id", "receipt_id", "status", "seq"), "dispute_id").where("status = 'open'")
+    state = reduce(DataFrame.unionByName, [
+        steps_of(current_receipts(receipts.select("receipt_id", "status", "seq")), "status", "receipt_id", "status"),
+        steps_of(active, "queued", "receipt_id", "advance_id"),
+        steps_of(open_disputes, "disputed", "receipt_id", "dispute_id"),
+    ])
+    touched = steps.select("life").distinct()
+    fates = materialize(replay(steps.unionByName(state.join(touched, "life", "left_semi"))), "command-log")
+    fate = fates.where(F.col("request_id").isNotNull()).select(
+        "request_id", F.col("reason").alias("__reason"), "status_before", "status_after", "repaid_advance_id", "advance_active", "open_dispute")
+
+    def decide(kind: str) -> DataFrame:
+        d = checked[kind].join(fate, "request_id", "left")
+        reason = F.coalesce(F.col("reason"), F.col("__reason")) if "reason" in d.columns else F.col("__reason")
+        return _in_order(d.withColumn("reason", reason)).withColumn("accepted", F.col("reason").isNull()).drop("__reason")
+
+    done = {kind: decide(kind) for kind in checked}
+
     def build_effects():
-        served = queue.where(F.col("served")).select("request_id", "receipt_id", F.col("serve_index").alias("__i"))
-        arrived = queue.where(F.col("arrival_index").isNotNull()).select("receipt_id", F.col("arrival_index").alias("__i"),
-                                                                         F.col("request_id").alias("__arrival"))
-        repay = served.join(arrived, ["receipt_id", "__i"]).join(
-            arrivals.select(F.col("request_id").alias("__arrival"), F.col("advance_id").alias("repaid_advance_id"),
-                            "advance_xof", "fee_xof"), "__arrival").select("request_id", "repaid_advance_id",
-                                                                           "advance_xof", "fee_xof")
-        paid = wf.with_proceeds(settle.where(ok).join(repay, "request_id", "left"))
-        new_adv, adv_events = wf.advance_effects(advance.where(ok))
-        new_con, sell_events = wf.sale_effects(sell.where(ok))
-        new_ord, ord_events = wf.release_order_effects(order.where(ok))
-        _, dsp_events = wf.dispute_effects(dispute.where(ok))
-        advances_all = append_rows(t["advances"], new_adv)
-        contracts_all = append_rows(t["sales_contracts"], new_con)
-        settle_tables, settle_events = wf.settlement_effects(paid, contracts_all, advances_all, payee)
-        orders_all, conf_events = wf.confirmation_effects(confirm.where(ok), append_rows(t["release_orders"], new_ord))
-        disputes_all, res_events = wf.resolution_effects(resolve.where(ok), disputes)
-        receipts_all = update_by_key(receipts, final_status, "receipt_id")
-        events = (assign.events.unionByName(intake.events).unionByName(issue.events).unionByName(adv_events)
-                  .unionByName(sell_events).unionByName(settle_events).unionByName(ord_events)
-                  .unionByName(conf_events).unionByName(dsp_events).unionByName(res_events))
-        tables = dict(t)
-        tables.update({
-            "tanks": assign.tables["tanks"], "dairy_lots": lots, "dwr_receipts": receipts_all,
-            "advances": settle_tables["advances"], "sales_contracts": settle_tables["sales_contracts"],
-            "payments": append_rows(t["payments"], settle_tables["payments"]) if "payments" in t else settle_tables["payments"],
-            "release_orders": orders_all, "disputes": disputes_all,
-            "audit_events": append_rows(t["audit_events"], events),
-        })
-        return tables, events
-
-    # One decision row per request.
-    scan_state = queue.where(F.col("kind") == "scan").select("request_id", (F.col("queue_after") > 0).alias("adv_now"),
-                                                            (F.col("open_now") > 0).alias("open_now"))
-    scan_dec = (scans.join(scan_state, "request_id", "left").join(born, "receipt_id", "left")
-                .withColumn("found", F.when(F.col("born_seq") < F.col("seq"), F.lit(True)))
-                .withColumn("expired", F.coalesce(F.col("expiry_ts") < F.col("ts"), F.lit(False))))
-    verdict = (F.when(F.col("receipt_id").isNull(), F.lit(NO_ID)).when(F.col("found").isNull(), F.lit(NOT_FOUND))
-               .when(~F.col("expired") & ~F.col("open_now"), F.lit(VERIFIED)).otherwise(F.lit(WARNING)))
-
-    def decision(d: DataFrame, command: str, target: str, created: Column | None = None,
-                 receipt: Column | None = None, extra_verdict: Column | None = None) -> DataFrame:
-        j = d.join(before, "request_id", "left") if "status_before" not in d.columns else d
-        rec = receipt if receipt is not None else F.lit(None).cast("string")
-        accepted = F.col("accepted") if "accepted" in d.columns else F.lit(True)
-        return j.select("request_id", "seq", F.lit(command).alias("command"), F.col(target).cast("string").alias("target_id"),
-                        rec.alias("receipt_id"), accepted.alias("accepted"),
-                        (F.col("reason") if "reason" in d.columns else F.lit(None).cast("string")).alias("reason"),
-                        (created if created is not None else F.lit(None).cast("string")).alias("created_id"),
-                        F.col("status_before"),
-                        status_after(F.lit(command), F.col("status_before"), accepted).alias("status_after"),
-                        (extra_verdict if extra_verdict is not None else F.lit(None).cast("string")).alias("verdict"))
-
-    parts = [
-        decision(assign.decisions.join(requests_seq(requests), "request_id"), "assign_tank", "tank_id"),
-        decision(intake.decisions.join(requests_seq(requests), "request_id"), "intake", "request_id",
-                 created=F.col("lot_id")),
-        decision(issue.decisions.join(requests_seq(requests), "request_id"), "issue", "lot_id",
-                 created=F.col("receipt_id"), receipt=F.col("receipt_id")),
-        decision(advance, "advance", "receipt_id", created=F.col("advance_id"), receipt=F.col("receipt_id")),
-        decision(sell, "sell", "receipt_id", created=F.col("contract_id"), receipt=F.col("receipt_id")),
-        decision(settle, "settle", "contract_id",
-                 created=F.when(F.col("accepted"), business_id("PAY", F.col("request_id"), F.col("ts"))),
-                 receipt=F.col("receipt_id")),
-        decision(order, "order_release", "receipt_id", created=F.col("release_order_id"),
-                 receipt=F.col("receipt_id")),
-        decision(confirm, "confirm_release", "release_order_id", receipt=F.col("receipt_id")),
-        decision(dispute, "dispute", "receipt_id", created=F.col("dispute_id"), receipt=F.col("receipt_id")),
-        decision(resolve, "resolve", "dispute_id", receipt=F.col("receipt_id")),
-        decision(scan_dec, "scan", "receipt_id", receipt=F.col("receipt_id"), extra_verdict=verdict),
-    ]
-    unknown = requests.select("request_id", "seq", "command").distinct().where(
-        ~F.coalesce(F.col("command").isin(*KNOWN_COMMANDS), F.lit(False)))
-    parts.append(unknown.select("request_id", "seq", F.col("command"), F.lit(None).cast("string").alias("target_id"),
-                                F.lit(None).cast("string").alias("receipt_id"), F.lit(False).alias("accepted"),
-                                F.lit("unknown_command").alias("reason"), F.lit(None).cast("string").alias("created_id"),
-                                F.lit(None).cast("string").alias("status_before"),
-                                F.lit(None).cast("string").alias("status_after"),
-                                F.lit(None).cast("string").alias("verdict")))
-    decisions = parts[0]
-    for p in parts[1:]:
-        decisions = decisions.unionByName(p)
+        new_advances, advance_events = wf.advance_effects(done["advance"].where(ok))
+        new_contracts, sale_events = wf.sale_effects(done["sell"].where(ok))
+        new_orders, order_events = wf.release_order_effects(
+            done["order_release"].where(ok).withColumn("custodian_id", F.col("rec_custodian_id")))
+        new_disputes, dispute_events = wf.dispute_effects(done["dispute"].where(ok))
+        advances = append_rows(t["advances"], new_advances)
+        repaid = first_per_key(advances.select("advance_id", "advance_xof", "fee_xof", "seq"), "advance_id").drop("seq") \
+            .withColumnRenamed("advance_id", "repaid_advance_id")
+        settled = done["settle"].where(ok).withColumn("receipt_id", F.col("con_receipt_id"))
+        paid = materialize(wf.with_proceeds(settled.join(repaid, "repaid_advance_id", "left")), "command-log")
+        changed, settle_events = wf.settlement_effects(paid, append_rows(t["sales_contracts"], new_contracts), advances, payee)
+        released, confirm_events = wf.confirmation_effects(done["confirm_release"].where(ok).withColumn(
+            "receipt_id", F.col("ord_receipt_id")), append_rows(t["release_orders"], new_orders))
+        resolved, resolve_events = wf.resolution_effects(done["resolve"].where(ok).withColumn(
+            "receipt_id", F.col("dsp_receipt_id")), append_rows(t["disputes"], new_disputes))
+        tanks, tank_events = wf.tank_effects(done["assign_tank"].where(ok), t["tanks"])
+        statuses = fates.where("kind = 'end'").select(F.col("life").alias("receipt_id"), F.col("status_after").alias("status"))
+        before = t["payments"] if "payments" in t else lots.sparkSession.createDataFrame([], PAYMENTS)
+        tables = {
+            "tanks": tanks, "dairy_lots": lots, "dwr_receipts": update_by_key(receipts, statuses, "receipt_id"),
+            "advances": changed["advances"], "sales_contracts": changed["sales_contracts"],
+            "payments": append_rows(before, changed["payments"]), "release_orders": released, "disputes": resolved,
+        }
+        return tables, reduce(DataFrame.unionByName, [
+            tank_events, intake_events, issue_events, advance_events, sale_events, settle_events, order_events, confirm_events,
+            dispute_events, resolve_events])
+
+    known = F.col("born_seq") < F.col("seq")
+    scanned = (F.when(F.col("receipt_id").isNull(), NO_ID).when(~F.coalesce(known, F.lit(False)), NOT_FOUND)
+               .otherwise(verdict(expired_at(F.col("expiry_ts"), F.col("ts")), F.coalesce("open_dispute", F.lit(False)))))
+    none = F.lit(None).cast("string")
+
+    def decision(kind: str, target: str, created: str | Column | None = None, receipt: str | None = None, seen: Column = none) -> DataFrame:
+        made = none if created is None else F.col(created) if isinstance(created, str) else created
+        return done[kind].select(
+            "request_id", "seq", F.lit(kind).alias("command"), F.col(target).alias("target_id"),
+            (none if receipt is None else F.col(receipt)).alias("receipt_id"), "accepted", "reason",
+            F.when(ok, made).alias("created_id"), "status_before", "status_after", seen.alias("verdict"))
+
+    unknown = requests_of(requests, None).where(~F.coalesce(F.col("command").isin(*KNOWN_COMMANDS), F.lit(False)))
+    decisions = reduce(DataFrame.unionByName, [
+        decision("assign_tank", "tank_id"),
+        decision("intake", "request_id", "lot_id"),
+        decision("issue", "lot_id", "receipt_id", "receipt_id"),
+        decision("advance", "receipt_id", "advance_id", "receipt_id"),
+        decision("sell", "receipt_id", "contract_id", "receipt_id"),
+        decision("settle", "contract_id", business_id("PAY", F.col("request_id"), F.col("ts")), "con_receipt_id"),
+        decision("order_release", "receipt_id", "release_order_id", "receipt_id"),
+        decision("confirm_release", "release_order_id", None, "ord_receipt_id"),
+        decision("dispute", "receipt_id", "dispute_id", "receipt_id"),
+        decision("resolve", "dispute_id", None, "dsp_receipt_id"),
+        decision("scan", "receipt_id", None, "receipt_id", scanned),
+        unknown.select("request_id", "seq", "command", none.alias("target_id"), none.alias("receipt_id"), F.lit(False).alias("accepted"),
+                       F.lit("unknown_command").alias("reason"), *[none.alias(c) for c in ("created_id", "status_before", "status_after", "verdict")]),
+    ])
     return LogResult(decisions, build_effects)
-
-
-def requests_seq(requests: DataFrame) -> DataFrame:
-    """request_id and seq of every distinct request (copies share both)."""
-    return requests.select("request_id", "seq").distinct()

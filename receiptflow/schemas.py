@@ -103,6 +103,7 @@ LEDGER_TABLES: dict[str, T.StructType] = {
 
 # Tables that only some reports read, kept outside the ledger's own import, export and snapshots.
 SIDE_TABLES: dict[str, T.StructType] = {
+    "flow_requests": REQUESTS,
     "liens": _schema(("lien_id", S), ("receipt_id", S), ("lender_type", S), ("lender_id", S), ("principal_xof", MONEY),
                      ("interest_xof", MONEY), ("status", S), ("created_at", TS), ("released_at", TS), ("notes", S),
                      ("seq", L)),

@@ -10,18 +10,19 @@ same rows: nulls are written as nothing and empty text as "", quotes are doubled
 their blanks, newlines, tabs and commas, timestamps keep microseconds in UTC ('Z') and decimals
 keep their scale.
 
-Multi-line CSV cannot be split inside a file, so a single large legacy file is read by one task;
-exported tables are written as many part files, which read back in parallel.
+Large files are read by many tasks, although values can hold line breaks (see `csv_rows`).
 """
 
 from __future__ import annotations
 
+import csv
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.errors import AnalysisException
 
 from receiptflow.schemas import LEDGER_TABLES, REQUIRED_ACCOUNT_COLUMNS
+from receiptflow.sources.csv_rows import csv_rows
 from receiptflow.sources.tables import conform
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -30,7 +31,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _READ_NULL = "\u0000"
 
 READ_OPTIONS = {
-    "header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+    "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "nullValue": _READ_NULL, "emptyValue": "", "mode": "PERMISSIVE",
 }
@@ -53,13 +54,20 @@ def _text_cast(col, dtype: T.DataType):
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame | None:
-    """All columns of a headed CSV file (or folder of parts) as text; None when the path is absent."""
+    """All columns of a headed CSV file (or folder of parts with equal headers) as text; None when
+    the path is absent. A file without a header has no columns."""
     try:
-        return spark.read.options(**READ_OPTIONS).csv(path)
+        rows = csv_rows(spark, path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
+    heads = rows.where("block = 0 AND row = 0").orderBy("file").limit(1).collect()
+    if not heads:
+        return spark.createDataFrame([], T.StructType())
+    names = next(csv.reader([heads[0].text.lstrip("\ufeff")]))
+    fields = ", ".join(f"`{name.replace('`', '``')}` STRING" for name in names)
+    return rows.where("block > 0 OR row > 0").select(F.from_csv("text", fields, READ_OPTIONS).alias("r")).select("r.*")
 
 
 def conform_text(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, list[str]]:

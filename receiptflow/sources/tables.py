@@ -12,12 +12,12 @@ from receiptflow.schemas import LEDGER_TABLES, SIDE_TABLES
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name: absent ones become typed nulls, extras are dropped,
     and values that do not fit a column's type become null."""
-    present = set(df.columns)
+    present = {f.name: f.dataType for f in df.schema}
     cols = []
     for field in schema.fields:
         if field.name in present:
             c = F.col(f"`{field.name}`")
-            if df.schema[field.name].dataType != field.dataType:
+            if present[field.name] != field.dataType:
                 c = c.try_cast(field.dataType)
             cols.append(c.alias(field.name))
         else:

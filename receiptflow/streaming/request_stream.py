@@ -2,9 +2,11 @@
 
 Each micro-batch of requests is applied, in seq order, by the command-log job against the
 snapshots left by the previous micro-batch, so a command sees the effects of every earlier one,
-including objects created in earlier batches. Each batch writes a new version of every snapshot
-under `<state>/v=<batch id>/<table>` and its decisions under `<state>/decisions/batch=<id>`. A
-redelivered request (already decided in an earlier batch) is skipped.
+and can name objects by the requests of earlier batches that made them. Each batch writes a new
+version of the tables that commands change under `<state>/v=<batch id>/<table>`, its audit events
+under `<state>/audit_events/batch=<id>` and its decisions under `<state>/decisions/batch=<id>`.
+Tables that no command changes are read where they are. A redelivered request (already decided in
+an earlier batch) is skipped.
 
 A batch replayed after a restart reads the same previous version and rewrites its own, so the
 ledger ends up the same. Callers must keep request seqs increasing across batches.
@@ -18,44 +20,42 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from receiptflow.plans.command_log import apply_request_log
-from receiptflow.schemas import LEDGER_TABLES, PAYMENTS, REQUESTS
+from receiptflow.plans.command_log import CHANGING_TABLES, apply_request_log
+from receiptflow.schemas import REQUESTS
 from receiptflow.sources.tables import conform
 from receiptflow.streaming.common import read_parquet_stream
 
-SNAPSHOT_TABLES = [name for name in LEDGER_TABLES if name != "requests"] + ["payments"]
-
-
 def version_dir(state_dir: str, batch_id: int) -> str:
     return os.path.join(state_dir, f"v={batch_id}")
 
 
 def load_snapshots(spark: SparkSession, state_dir: str, batch_id: int, initial: dict[str, DataFrame]) -> dict[str, DataFrame]:
     if batch_id == 0:
-        tables = dict(initial)
-        tables.setdefault("payments", spark.createDataFrame([], PAYMENTS))
-        return tables
+        return dict(initial)
     prev = version_dir(state_dir, batch_id - 1)
-    return {name: spark.read.parquet(os.path.join(prev, name)) for name in SNAPSHOT_TABLES}
+    return initial | {name: spark.read.parquet(os.path.join(prev, name)) for name in CHANGING_TABLES}
 
 
-def decided_ids(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+def decided_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """What earlier batches decided: request_id, command and the id of what the request made."""
     try:
         dec = spark.read.parquet(os.path.join(state_dir, "decisions"))
-        return dec.where(F.col("batch") < batch_id).select("request_id")
+        return dec.where(F.col("batch") < batch_id).select("request_id", "command", "created_id")
     except AnalysisException:
-        return spark.createDataFrame([], "request_id string")
+        return spark.createDataFrame([], "request_id string, command string, created_id string")
 
 
 def apply_batch(spark: SparkSession, requests: DataFrame, batch_id: int, state_dir: str,
                 initial: dict[str, DataFrame]) -> None:
     tables = load_snapshots(spark, state_dir, batch_id, initial)
-    fresh = conform(requests, REQUESTS).join(decided_ids(spark, state_dir, batch_id), "request_id", "left_anti")
-    result = apply_request_log(fresh, tables)
+    decided = decided_before(spark, state_dir, batch_id)
+    fresh = conform(requests, REQUESTS).join(decided.select("request_id"), "request_id", "left_anti")
+    result = apply_request_log(fresh, tables, decided=decided)
     out = version_dir(state_dir, batch_id)
-    for name in SNAPSHOT_TABLES:
+    for name in CHANGING_TABLES:
         result.tables[name].write.mode("overwrite").parquet(os.path.join(out, name))
-    result.decisions.write.mode("overwrite").parquet(os.path.join(state_dir, "decisions", f"batch={batch_id}"))
+    for name, df in (("audit_events", result.events), ("decisions", result.decisions)):
+        df.write.mode("overwrite").parquet(os.path.join(state_dir, name, f"batch={batch_id}"))
 
 
 def start_request_stream(spark: SparkSession, source: str, initial: dict[str, DataFrame], state_dir: str,

@@ -55,6 +55,8 @@ def brute_force(spark, t):
         rid, cmd = s["rid"], s["cmd"]
         before = status.get(rid)
         accepted, reason, verdict = s["accepted"], s["reason"], None
+        if reason == "duplicate_target":  # the first one took it, so it is no longer free
+            reason = "guard_failed"
         if cmd == "scan":
             if rid is None:
                 verdict = "NO_ID"

@@ -1,9 +1,13 @@
 """CSV reading by header name (the file is made up for the test)."""
 
+import csv as python_csv
 import os
+import random
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from receiptflow.schemas import TANKS
 from receiptflow.sources import csv
 
@@ -33,3 +37,37 @@ def test_text_that_does_not_fit_becomes_null(spark):
 def test_absent_file_reads_as_absent(spark):
     df, missing = csv.read_ledger_csv(spark, os.path.join(tempfile.mkdtemp(prefix="run-csv-"), "x.csv"), TANKS)
     assert df is None and missing == sorted(TANKS.fieldNames())
+
+
+ODD_VALUES = ("plain", 'say ""hi""', "two\nlines", ",\n,", '""', "é\r\nß", "\n\n", ' x ', '""\n""', "y" * 90, "")
+
+
+def _big_csv(folder, ending):
+    """A file whose rows hold line breaks, quotes and delimiters inside quotes; made up for the test."""
+    rng = random.Random(5)
+    path = os.path.join(folder, "big.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(f'seq,"a ""b""",note{ending}')
+        for i in range(700):
+            f.write(f'{i},"{rng.choice(ODD_VALUES)}",{rng.choice(["", "5 inch", chr(34) + rng.choice(ODD_VALUES) + chr(34), "half 5" + chr(34)])}{ending}')
+            f.write(ending if i % 50 == 0 else "")
+        f.write('700,"' + "long\n" * 300 + '",end')
+    return path
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_file_is_cut_by_many_tasks(spark, ending):
+    path = _big_csv(tempfile.mkdtemp(prefix="run-csv-"), ending)
+    with open(path, encoding="utf-8", newline="") as f:
+        want = sorted(tuple(r) for r in list(python_csv.reader(f)) if r)
+    want.remove(("seq", 'a "b"', "note"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("97b", "1000b", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            df = csv.read_csv_text(spark, path)
+            assert df.columns == ["seq", 'a "b"', "note"]
+            assert sorted(tuple(v or "" for v in r) for r in df.collect()) == want
+            assert size != "1000b" or csv.csv_rows(spark, path).select("block").distinct().count() > 15
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
