@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptflow.constants import DEFAULT_AS_OF, DEFAULT_LTV
-from receiptflow.operators import access, audit, books, finance, registry, reports, storage, workflows
+from receiptflow.operators import access, audit, books, finance, integrity, registry, reports, storage, workflows
 from receiptflow.operators.dedupe import first_per_key
 from receiptflow.plans import command_log, outputs
 from receiptflow.schemas import LEDGER_TABLES
@@ -77,8 +77,20 @@ def receipt_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.receipt_document_lines(t.dwr_receipts, t.dairy_lots)
 
 
-def receipt_lien_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.receipt_lien_flags(Ledger(spark, data_dir).dwr_receipts)
+def receipt_lien_flags(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return registry.receipt_lien_flags(t.dwr_receipts, t.liens, as_of)
+
+
+def check_ledger_references(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """References that lead nowhere, counted per table and column. The rows themselves are written
+    to the table `quarantine` under `output_dir`, or a fresh folder below the shared checkpoint
+    folder, with the column that fails."""
+    t = Ledger(spark, data_dir)
+    named = {n for names, target, _ in integrity.REFERENCES.values() for n in (*names, target)}
+    tables = {name: t.table(name) for name in named}
+    path = outputs.write_table(integrity.dangling_rows(tables), output_dir or fresh_folder(spark, "tables"), "quarantine")
+    return integrity.reference_report(tables, spark.read.schema(integrity.QUARANTINE).parquet(path))
 
 
 # Storage and intake views.
@@ -404,7 +416,7 @@ def stream_receipt_status(spark: SparkSession, data_dir: str, max_files_per_trig
                                           os.path.join(run, "state"), os.path.join(run, "checkpoint"),
                                           max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
-    return status_stream.latest_status(spark, os.path.join(run, "state"), q.lastProgress["batchId"])
+    return status_stream.latest_status(spark, os.path.join(run, "state"))
 
 
 def stream_verify_scans(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from receiptflow.functions.scans import scan_receipt_id
 from receiptflow.functions.text import strip_ws
 from receiptflow.functions.timestamps import format_utc_z, parse_iso_utc, utc_literal
 from receiptflow.operators.dedupe import first_per_key, join_reduced
+from receiptflow.schemas import MONEY
 
 VERIFIED, WARNING, NO_ID, NOT_FOUND = "VERIFIED", "WARNING", "NO_ID", "NOT_FOUND"
 
@@ -245,18 +246,53 @@ def receipt_document_lines(receipts: DataFrame, lots: DataFrame, width: int = PA
         .select("receipt_id", (F.col("pos") + 1).cast("int").alias("line_no"), "text")
 
 
-def receipt_lien_flags(receipts: DataFrame) -> DataFrame:
-    """Whether each receipt carries an active lien, and who holds it.
-
-    The stored flag is text ('yes', 'no' or null, possibly padded or in another case) and the
-    holder text may be blank. A lien is active only when the flag reads 'yes'; its holder is the
-    stored holder id when not blank. holder_missing marks active liens with no holder."""
-    cur = current_receipts(receipts)
-    active = F.coalesce(F.lower(strip_ws("lien_active")) == "yes", F.lit(False))
+def liens_at(moments: DataFrame, liens: DataFrame) -> DataFrame:
+    """The liens that rested on a receipt at given moments: adds active_liens, first_lender_id (of
+    the lowest-seq one) and liens_xof (principal and interest) to rows of (receipt_id, at).
+
+    A lien runs from created_at up to, but not including, released_at, without end if that is
+    null. Moments are reduced to one row each before they meet the liens of their receipt, which are
+    summed up before they go back, so no row is multiplied in the result."""
+    owed = F.col("principal_xof") + F.coalesce("interest_xof", F.lit(0))
+    claims = liens.select(F.col("receipt_id").alias("__receipt"), "created_at", "released_at", "lender_id", owed.alias("owed"), "seq")
+    runs = (F.col("created_at") <= F.col("at")) & (F.col("released_at").isNull() | (F.col("at") < F.col("released_at")))
+    found = moments.select("receipt_id", "at").distinct().join(claims, (F.col("receipt_id") == F.col("__receipt")) & runs) \
+        .groupBy("receipt_id", "at").agg(F.count(F.lit(1)).alias("active_liens"), F.min_by("lender_id", "seq").alias("first_lender_id"),
+                                         F.sum("owed").cast(MONEY).alias("liens_xof"))
+    df = moments.join(found, ["receipt_id", "at"], "left")
+    return df.withColumns({"active_liens": F.coalesce("active_liens", F.lit(0)).cast("long"),
+                           "liens_xof": F.coalesce("liens_xof", F.lit(0)).cast(MONEY)})
+
+
+def receipt_lien_flags(receipts: DataFrame, liens: DataFrame, as_of) -> DataFrame:
+    """Whether each receipt carries an active lien at `as_of`, and who holds it (the lender of the
+    first one), by the table of liens.
+
+    Receipts keep a flag and a holder of their own, which nothing updates. `recorded_differs` marks
+    those that say otherwise: the flag reads 'yes' where there is no lien or the reverse, or it names
+    another holder."""
+    cur = current_receipts(receipts.select("receipt_id", "lien_active", "lien_holder_id", "seq"))
+    df = liens_at(cur.withColumn("at", utc_literal(as_of)), liens)
+    active = F.col("active_liens") > 0
+    recorded = F.coalesce(F.lower(strip_ws("lien_active")) == "yes", F.lit(False))
     holder = F.nullif(strip_ws("lien_holder_id"), F.lit(""))
-    return cur.select("receipt_id", active.alias("lien_active"),
-                      F.when(active, holder).alias("lien_holder_id"),
-                      (active & holder.isNull()).alias("holder_missing"))
+    differs = (active != recorded) | (active & ~holder.eqNullSafe(F.col("first_lender_id")))
+    return df.select("receipt_id", active.alias("lien_active"), F.col("first_lender_id").alias("lien_holder_id"), "active_liens",
+                     "liens_xof", differs.alias("recorded_differs"))
+
+
+RECEIPT_LIEN_FLAGS_SQL = """
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY receipt_id ORDER BY seq) AS rn FROM dwr_receipts) WHERE rn = 1),
+l AS (SELECT receipt_id, count(*) AS n, arg_min(lender_id, seq) AS lender, sum(principal_xof + coalesce(interest_xof, 0)) AS owed
+      FROM liens WHERE created_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'
+                   AND (released_at IS NULL OR released_at > TIMESTAMPTZ '2025-07-01 00:00:00+00') GROUP BY 1),
+j AS (SELECT r.receipt_id, l.n IS NOT NULL AS active, l.lender, coalesce(l.n, 0) AS n, coalesce(l.owed, 0)::DECIMAL(20,4) AS owed,
+             coalesce(lower(trim(r.lien_active)) = 'yes', false) AS recorded, nullif(trim(r.lien_holder_id), '') AS holder
+      FROM r LEFT JOIN l ON l.receipt_id = r.receipt_id)
+SELECT receipt_id, active AS lien_active, lender AS lien_holder_id, n AS active_liens, owed AS liens_xof,
+       active <> recorded OR (active AND holder IS DISTINCT FROM lender) AS recorded_differs
+FROM j
+"""
 
 
 # Reference SQL (DuckDB) stating what the registry jobs return at the default check time.

@@ -2,119 +2,90 @@
 
 The status of a receipt depends only on (a) its last status-setting event by seq, and (b) the
 highest seq of a dispute resolution, which turns 'disputed' into 'active' when it comes later.
-Both merge by max, so the state is the same whatever the batch boundaries, arrival order or copies.
+Both merge by max, so they are streaming aggregates whose result is the same whatever the batch
+boundaries, arrival order or copies. Their state lives in the state store, and a micro-batch only
+touches the receipts it has events for.
 
 A sale_settled event names a contract, not a receipt; its receipt comes from the contract's
-sale_contract_created event, which may arrive in a later batch. So two state tables are kept:
+sale_contract_created event, which may arrive later. So there are two queries, each with the key
+it needs: one brings the events of a contract together and passes settled sales on with their
+receipt, the other folds them and all other events into the receipts' statuses.
 
-* receipts: receipt_id, set_seq, set_status, resolved_seq  (direct events)
-* contracts: contract_id, receipt_id, created_seq, settled_seq
-
-Each micro-batch merges its partial states into the previous version (union, then a max per key)
-and writes a new version under `<state>/v=<batch id>`, together with the status table derived from
-both. A batch replayed after a restart rewrites its own version from the same inputs, so the final
-state is the same. No receipt is ever dropped: no status is final.
+Every micro-batch writes the statuses it changed under `<state>/status/batch=<id>`; a batch replayed
+after a restart rewrites its own. No receipt is ever dropped from the state: no status is final.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from receiptflow.operators.audit import (
-    DISPUTE_RESOLVED, RECEIPT_TRANSITIONS, details_receipt, event_rows, receipt_events)
+    DISPUTE_RESOLVED, RECEIPT_FROM_DETAILS, RECEIPT_FROM_OBJECT, RECEIPT_TRANSITIONS, details_receipt, merged_columns)
 from receiptflow.schemas import AUDIT_EVENTS
-from receiptflow.streaming.common import read_parquet_stream
-
-RECEIPT_STATE = T.StructType([T.StructField("receipt_id", T.StringType()), T.StructField("set_seq", T.LongType()),
-                              T.StructField("set_status", T.StringType()), T.StructField("resolved_seq", T.LongType())])
-CONTRACT_STATE = T.StructType([T.StructField("contract_id", T.StringType()), T.StructField("receipt_id", T.StringType()),
-                               T.StructField("created_seq", T.LongType()), T.StructField("settled_seq", T.LongType())])
-
-
-def _target(event_type):
-    t = F.lit(None).cast("string")
-    for et, status in RECEIPT_TRANSITIONS.items():
-        t = F.when(event_type == et, F.lit(status)).otherwise(t)
-    return t
-
-
-def merge_receipt_state(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("receipt_id").agg(
-        F.max("set_seq").alias("set_seq"), F.max_by("set_status", "set_seq").alias("set_status"),
-        F.max("resolved_seq").alias("resolved_seq"))
-
-
-def merge_contract_state(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("contract_id").agg(
-        F.min_by("receipt_id", F.when(F.col("receipt_id").isNotNull(), F.col("created_seq"))).alias("receipt_id"),
-        F.min("created_seq").alias("created_seq"), F.max("settled_seq").alias("settled_seq"))
-
-
-def batch_partials(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Partial receipt and contract states of one batch of raw audit rows."""
-    rows = event_rows(events)
-    direct = receipt_events(rows.where(F.col("event_type") != "sale_settled"))
-    target = _target(F.col("event_type"))
-    receipts = direct.select(
-        "receipt_id", F.when(target.isNotNull(), F.col("seq")).alias("set_seq"), target.alias("set_status"),
-        F.when(F.col("event_type") == DISPUTE_RESOLVED, F.col("seq")).alias("resolved_seq"))
-    oid = F.coalesce(F.col("entity_id"), F.col("object_id"))
-    created = rows.where((F.col("event_type") == "sale_contract_created") & oid.isNotNull()).select(
-        oid.alias("contract_id"), details_receipt(F.col("details_json")).alias("receipt_id"),
-        F.col("seq").alias("created_seq"), F.lit(None).cast("long").alias("settled_seq")) \
-        .where(F.col("receipt_id").isNotNull())
-    settled = rows.where((F.col("event_type") == "sale_settled") & oid.isNotNull()).select(
-        oid.alias("contract_id"), F.lit(None).cast("string").alias("receipt_id"),
-        F.lit(None).cast("long").alias("created_seq"), F.col("seq").alias("settled_seq"))
-    return merge_receipt_state(receipts), merge_contract_state(created.unionByName(settled))
-
-
-def status_table(receipt_state: DataFrame, contract_state: DataFrame) -> DataFrame:
-    """Receipt status from the two states: settled contracts contribute a 'sold' transition."""
-    sold = contract_state.where(F.col("receipt_id").isNotNull() & F.col("settled_seq").isNotNull()).select(
-        "receipt_id", F.col("settled_seq").alias("set_seq"), F.lit("sold").alias("set_status"),
-        F.lit(None).cast("long").alias("resolved_seq"))
-    s = merge_receipt_state(receipt_state.unionByName(sold))
-    status = (F.when((F.col("set_status") == "disputed") & (F.col("resolved_seq") > F.col("set_seq")), F.lit("active"))
-              .otherwise(F.col("set_status")))
-    return s.select("receipt_id", status.alias("status"))
-
-
-def version_path(state_dir: str, batch_id: int) -> str:
-    return os.path.join(state_dir, f"v={batch_id}")
-
-
-def apply_batch(spark: SparkSession, events: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Merge one micro-batch into the state and write version `batch_id`."""
-    if batch_id > 0:
-        prev = version_path(state_dir, batch_id - 1)
-        rec_prev = spark.read.schema(RECEIPT_STATE).parquet(os.path.join(prev, "receipts"))
-        con_prev = spark.read.schema(CONTRACT_STATE).parquet(os.path.join(prev, "contracts"))
-    else:
-        rec_prev = spark.createDataFrame([], RECEIPT_STATE)
-        con_prev = spark.createDataFrame([], CONTRACT_STATE)
-    rec_new, con_new = batch_partials(events)
-    rec = merge_receipt_state(rec_prev.unionByName(rec_new))
-    con = merge_contract_state(con_prev.unionByName(con_new))
-    out = version_path(state_dir, batch_id)
-    rec.write.mode("overwrite").parquet(os.path.join(out, "receipts"))
-    con.write.mode("overwrite").parquet(os.path.join(out, "contracts"))
-    rec_w = spark.read.parquet(os.path.join(out, "receipts"))
-    con_w = spark.read.parquet(os.path.join(out, "contracts"))
-    status_table(rec_w, con_w).write.mode("overwrite").parquet(os.path.join(out, "status"))
+from receiptflow.streaming.common import read_parquet_stream, use_disk_state
 
+SALES = "receipt_id string, seq long"
+STATUSES = "receipt_id string, status string, batch long"
 
-def start_status_stream(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    events = read_parquet_stream(spark, source, AUDIT_EVENTS, max_files_per_trigger)
-    writer = (events.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_batch(spark, df, batch_id, state_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+def settled_sales(events: DataFrame) -> DataFrame:
+    """(receipt_id, seq) of the last settlement of every contract whose receipt is known. A
+    contract's receipt is that of its lowest-seq creation event that names one."""
+    contract = merged_columns()["entity_id"]
+    created = F.when(F.col("event_type") == "sale_contract_created", details_receipt(F.col("details_json")))
+    rows = events.where(F.col("event_type").isin("sale_contract_created", "sale_settled") & contract.isNotNull()).select(
+        contract.alias("contract_id"), "seq", "event_type", created.alias("receipt_id"))
+    found = rows.groupBy("contract_id").agg(
+        F.min_by("receipt_id", F.when(F.col("receipt_id").isNotNull(), F.col("seq"))).alias("receipt_id"),
+        F.max(F.when(F.col("event_type") == "sale_settled", F.col("seq"))).alias("seq"))
+    return found.where("receipt_id IS NOT NULL AND seq IS NOT NULL").select("receipt_id", "seq")
+
+
+def _status_set_by(event_type: Column) -> Column:
+    pairs = [F.lit(x) for pair in RECEIPT_TRANSITIONS.items() for x in pair]
+    return F.try_element_at(F.create_map(*pairs), event_type)
 
 
-def latest_status(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(os.path.join(version_path(state_dir, batch_id), "status"))
+def receipt_statuses(events: DataFrame, sales: DataFrame) -> DataFrame:
+    """Status per receipt from its events and settled sales."""
+    named = F.when(F.col("event_type").isin(*RECEIPT_FROM_OBJECT), merged_columns()["entity_id"]) \
+        .when(F.col("event_type").isin(*RECEIPT_FROM_DETAILS), details_receipt(F.col("details_json")))
+    moves = events.select(named.alias("receipt_id"), "seq", "event_type").where(F.col("receipt_id").isNotNull()).unionByName(
+        sales.select("receipt_id", "seq", F.lit("sale_settled").alias("event_type")))
+    target = _status_set_by(F.col("event_type"))
+    last = moves.groupBy("receipt_id").agg(
+        F.max(F.when(target.isNotNull(), F.struct("seq", target.alias("status")))).alias("last"),
+        F.max(F.when(F.col("event_type") == DISPUTE_RESOLVED, F.col("seq"))).alias("resolved"))
+    back = (F.col("last.status") == "disputed") & (F.col("resolved") > F.col("last.seq"))
+    return last.select("receipt_id", F.when(back, "active").otherwise(F.col("last.status")).alias("status"))
+
+
+def _start(df: DataFrame, folder: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Write the rows that each micro-batch changes to a folder of its own."""
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+        lambda rows, batch: rows.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch}")))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def start_status_stream(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
+                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start both queries and return the one that writes statuses. With `available_now` the sales
+    present are settled first; otherwise both queries run on side by side."""
+    use_disk_state(spark)
+    sales_dir = os.path.join(state_dir, "sales")
+    spark.createDataFrame([], SALES).write.mode("overwrite").parquet(os.path.join(sales_dir, "batch=-1"))
+    read = lambda: read_parquet_stream(spark, source, AUDIT_EVENTS, max_files_per_trigger)
+    settling = _start(settled_sales(read()), sales_dir, os.path.join(checkpoint, "sales"), available_now)
+    if available_now:
+        settling.awaitTermination()
+    sales = spark.readStream.schema(SALES).option("recursiveFileLookup", "true").parquet(sales_dir)
+    return _start(receipt_statuses(read(), sales), os.path.join(state_dir, "status"), os.path.join(checkpoint, "status"), available_now)
+
+
+def latest_status(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The last status written for every receipt."""
+    changes = spark.read.schema(STATUSES).parquet(os.path.join(state_dir, "status"))
+    return changes.groupBy("receipt_id").agg(F.max_by("status", "batch").alias("status"))

@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from receiptflow.operators import access, finance, registry, workflows
+from receiptflow.operators import access, finance, integrity, registry, workflows
+from receiptflow.schemas import LEDGER_TABLES, SIDE_TABLES
 from tests.test_scenario import T0, _only, _request, _table
 
 SPLIT_EARLY = {
@@ -78,12 +79,33 @@ def test_scans_are_judged_at_their_own_time(spark):
 
 
 def test_lien_flags(spark):
+    """R-1 has overlapping liens, R-2 a released one, R-3 one that begins at the moment itself."""
+    day = lambda n: T0 + dt.timedelta(days=n)
+    lien = lambda n, receipt, lender, start, end=None: (f"L-{n}", receipt, "bank", lender, Decimal(100), n % 2 and Decimal(5) or None, "active",
+                                                         day(start), end and day(end), None, n)
+    liens = spark.createDataFrame([lien(1, "R-1", "B-1", 0, 9), lien(2, "R-1", "B-2", 1), lien(3, "R-1", "B-3", 6), lien(4, "R-2", "B-1", 0, 5),
+                                   lien(5, "R-3", "B-1", 5), lien(6, "R-9", "B-1", 0)], SIDE_TABLES["liens"])
     receipts = _table(spark, "dwr_receipts", [
-        _receipt("R-1", lien_active="Yes ", lien_holder_id="E-1"), _receipt("R-2", lien_active="yes", lien_holder_id=" "),
-        _receipt("R-3", lien_active="no", lien_holder_id="E-1"), _receipt("R-4")])
-    got = sorted(tuple(r) for r in registry.receipt_lien_flags(receipts).collect())
-    assert got == [("R-1", True, "E-1", False), ("R-2", True, None, True), ("R-3", False, None, False),
-                   ("R-4", False, None, False)]
+        _receipt("R-1", lien_active="Yes ", lien_holder_id="B-1"), _receipt("R-2", lien_active="yes", lien_holder_id=" "),
+        _receipt("R-3", lien_active="yes", lien_holder_id="B-7"), _receipt("R-4")])
+    got = sorted(tuple(r) for r in registry.receipt_lien_flags(receipts, liens, day(5)).collect())
+    assert got == [("R-1", True, "B-1", 2, Decimal(205), False), ("R-2", False, None, 0, Decimal(0), True),
+                   ("R-3", True, "B-1", 1, Decimal(105), True), ("R-4", False, None, 0, Decimal(0), False)]
+    moments = spark.createDataFrame([("R-1", day(0)), ("R-1", day(0)), ("R-1", day(9)), ("R-2", day(4)), (None, day(1))], "receipt_id string, at timestamp")
+    assert sorted(r.active_liens for r in registry.liens_at(moments, liens).collect()) == [0, 1, 1, 1, 2]
+
+
+def test_references_that_lead_nowhere_are_set_aside(spark):
+    none = {name: spark.createDataFrame([], schema) for name, schema in {**LEDGER_TABLES, **SIDE_TABLES}.items()}
+    tanks = [dict(tank_id="T-1", custodian_id="C-1", seq=1), dict(tank_id="T-2", custodian_id="c-1", owner_entity_id="", seq=2),
+             dict(tank_id="T-3", seq=3), dict(tank_id="T-2", custodian_id="c-1", owner_entity_id="", seq=2)]
+    t = {**none, "tanks": _table(spark, "tanks", tanks),
+         "custodians": _table(spark, "custodians", [dict(custodian_id="C-1", seq=1), dict(custodian_id="C-1", seq=2)])}
+    lost = integrity.dangling_rows(t)
+    assert sorted((r.table, r.column, r.value, r.seq) for r in lost.collect()) == [("tanks", "custodian_id", "c-1", 2), ("tanks", "owner_entity_id", "", 2)]
+    report = {(r.table, r.column): tuple(r)[2:] for r in integrity.reference_report(t, lost).collect()}
+    assert len(report) == 16 and report["tanks", "custodian_id"] == (3, 1, 1) and report["tanks", "owner_entity_id"] == (3, 2, 1)
+    assert all(v == (0, 0, 0) for (name, _), v in report.items() if name != "tanks")
 
 
 def test_printed_lines(spark):

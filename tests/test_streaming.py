@@ -61,7 +61,24 @@ def test_status_stream_equals_replay(spark, odd_dir, run_dir):
     q = _run_in_two_sessions(lambda: status_stream.start_status_stream(spark, src, state, ck, max_files_per_trigger=1),
                              events, src)
     assert q.lastProgress["batchId"] >= N_FILES - 1
-    _same(status_stream.latest_status(spark, state, q.lastProgress["batchId"]), audit.replay_receipt_status(events))
+    _same(status_stream.latest_status(spark, state), audit.replay_receipt_status(events))
+
+
+def test_a_small_batch_writes_only_what_it_changes(spark, odd_dir, run_dir):
+    events = read_table(spark, odd_dir, "audit_events")
+    src, state, ck = (os.path.join(run_dir, x) for x in ("src", "state", "ck"))
+    start = lambda: status_stream.start_status_stream(spark, src, state, ck)
+    late = events.where("event_type = 'sale_contract_created' AND details_json LIKE '%DWR-%'").limit(1).collect()
+    contract = late[0].entity_id or late[0].object_id
+    named = F.coalesce("entity_id", "object_id") == contract
+    events.where(~F.coalesce(named & (F.col("event_type") != "sale_settled"), F.lit(False))).write.parquet(src)
+    start().awaitTermination()
+    events.where(named).write.mode("append").parquet(src)
+    q = start()
+    q.awaitTermination()
+    changed = spark.read.parquet(os.path.join(state, "status", f"batch={q.lastProgress['batchId']}"))
+    assert changed.count() <= 1 < status_stream.latest_status(spark, state).count()
+    _same(status_stream.latest_status(spark, state), audit.replay_receipt_status(events))
 
 
 def test_scan_stream_equals_batch(spark, odd_dir, run_dir):
