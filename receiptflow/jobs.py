@@ -422,11 +422,11 @@ def stream_receipt_status(spark: SparkSession, data_dir: str, max_files_per_trig
 def stream_verify_scans(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     t = Ledger(spark, data_dir)
     run = fresh_folder(spark, "streams/verify_scans")
-    q = scan_stream.start_scan_stream(spark, os.path.join(data_dir, "requests.parquet"), t.dwr_receipts,
-                                      t.advances, t.disputes, os.path.join(run, "sink"),
+    registry_now = scan_stream.create_registry(spark, os.path.join(run, "registry"), t.dwr_receipts, t.advances, t.disputes)
+    q = scan_stream.start_scan_stream(spark, os.path.join(data_dir, "requests.parquet"), registry_now, os.path.join(run, "sink"),
                                       os.path.join(run, "checkpoint"), max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(run, "sink"))
+    return scan_stream.scan_verdicts(spark, os.path.join(run, "sink"))
 
 
 # The whole command log.

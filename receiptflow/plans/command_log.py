@@ -16,7 +16,8 @@ own. The outcome is the same if the log is cut into parts that are applied one a
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -41,31 +42,34 @@ REFERENCES = {
     "resolve": ("dispute_id", "dispute", "DSP"),
 }
 KNOWN_COMMANDS = ("scan", "assign_tank", "intake", *REFERENCES)
-#: Tables that the log can change; `payments` starts empty if there is none.
-CHANGING_TABLES = ("tanks", "dairy_lots", "dwr_receipts", "advances", "sales_contracts", "payments", "release_orders", "disputes")
+#: Tables that the log can change, with their keys; `payments` starts empty if there is none.
+CHANGING_TABLES = {"tanks": "tank_id", "dairy_lots": "lot_id", "dwr_receipts": "receipt_id", "advances": "advance_id",
+                   "sales_contracts": "contract_id", "payments": "payment_id", "release_orders": "release_order_id",
+                   "disputes": "dispute_id"}
 
 
 class LogResult:
     """Decisions of the log, plus new snapshots of the tables it changes and its audit events, both
-    planned on first use."""
+    planned on first use. `touched` has the (table, id) of every row that is new or changed."""
 
-    def __init__(self, decisions: DataFrame, build_effects):
-        self.decisions = decisions
-        self._build = build_effects
-        self._effects = None
+    def __init__(self, decisions: DataFrame, touched: DataFrame, build_effects: Callable):
+        self.decisions, self.touched, self._build = decisions, touched, build_effects
 
-    def _get(self):
-        if self._effects is None:
-            self._effects = self._build()
-        return self._effects
+    @cached_property
+    def _effects(self) -> tuple[dict[str, DataFrame], DataFrame]:
+        return self._build({})
 
     @property
     def tables(self) -> dict[str, DataFrame]:
-        return self._get()[0]
+        return self._effects[0]
 
     @property
     def events(self) -> DataFrame:
-        return self._get()[1]
+        return self._effects[1]
+
+    def tables_from(self, parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """New snapshots of parts of the tables that hold all touched rows."""
+        return self._build(parts)[0]
 
 
 def resolve_references(requests: DataFrame, decided: DataFrame | None = None) -> DataFrame:
@@ -183,27 +187,29 @@ def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str =
 
     done = {kind: decide(kind) for kind in checked}
 
-    def build_effects():
+    def build_effects(parts: dict[str, DataFrame]):
+        was = {**t, **parts}
         new_advances, advance_events = wf.advance_effects(done["advance"].where(ok))
         new_contracts, sale_events = wf.sale_effects(done["sell"].where(ok))
         new_orders, order_events = wf.release_order_effects(
             done["order_release"].where(ok).withColumn("custodian_id", F.col("rec_custodian_id")))
         new_disputes, dispute_events = wf.dispute_effects(done["dispute"].where(ok))
-        advances = append_rows(t["advances"], new_advances)
+        advances = append_rows(was["advances"], new_advances)
         repaid = first_per_key(advances.select("advance_id", "advance_xof", "fee_xof", "seq"), "advance_id").drop("seq") \
             .withColumnRenamed("advance_id", "repaid_advance_id")
         settled = done["settle"].where(ok).withColumn("receipt_id", F.col("con_receipt_id"))
         paid = materialize(wf.with_proceeds(settled.join(repaid, "repaid_advance_id", "left")), "command-log")
-        changed, settle_events = wf.settlement_effects(paid, append_rows(t["sales_contracts"], new_contracts), advances, payee)
+        changed, settle_events = wf.settlement_effects(paid, append_rows(was["sales_contracts"], new_contracts), advances, payee)
         released, confirm_events = wf.confirmation_effects(done["confirm_release"].where(ok).withColumn(
-            "receipt_id", F.col("ord_receipt_id")), append_rows(t["release_orders"], new_orders))
+            "receipt_id", F.col("ord_receipt_id")), append_rows(was["release_orders"], new_orders))
         resolved, resolve_events = wf.resolution_effects(done["resolve"].where(ok).withColumn(
-            "receipt_id", F.col("dsp_receipt_id")), append_rows(t["disputes"], new_disputes))
-        tanks, tank_events = wf.tank_effects(done["assign_tank"].where(ok), t["tanks"])
+            "receipt_id", F.col("dsp_receipt_id")), append_rows(was["disputes"], new_disputes))
+        tanks, tank_events = wf.tank_effects(done["assign_tank"].where(ok), was["tanks"])
         statuses = fates.where("kind = 'end'").select(F.col("life").alias("receipt_id"), F.col("status_after").alias("status"))
-        before = t["payments"] if "payments" in t else lots.sparkSession.createDataFrame([], PAYMENTS)
+        before = was["payments"] if "payments" in was else lots.sparkSession.createDataFrame([], PAYMENTS)
         tables = {
-            "tanks": tanks, "dairy_lots": lots, "dwr_receipts": update_by_key(receipts, statuses, "receipt_id"),
+            "tanks": tanks, "dairy_lots": append_rows(was["dairy_lots"], new_lots),
+            "dwr_receipts": update_by_key(append_rows(was["dwr_receipts"], new_receipts), statuses, "receipt_id"),
             "advances": changed["advances"], "sales_contracts": changed["sales_contracts"],
             "payments": append_rows(before, changed["payments"]), "release_orders": released, "disputes": resolved,
         }
@@ -239,4 +245,18 @@ def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str =
         unknown.select("request_id", "seq", "command", none.alias("target_id"), none.alias("receipt_id"), F.lit(False).alias("accepted"),
                        F.lit("unknown_command").alias("reason"), *[none.alias(c) for c in ("created_id", "status_before", "status_after", "verdict")]),
     ])
-    return LogResult(decisions, build_effects)
+
+    def named(table: str, kind: str, column: str) -> DataFrame:
+        return done[kind].where(ok).select(F.lit(table).alias("table"), F.col(column).alias("id"))
+
+    moved = fates.where("request_id IS NOT NULL AND reason IS NULL AND kind <> 'scan'")
+    touched = reduce(DataFrame.unionByName, [
+        named("tanks", "assign_tank", "tank_id"), named("dairy_lots", "intake", "lot_id"), named("dwr_receipts", "issue", "receipt_id"),
+        moved.select(F.lit("dwr_receipts").alias("table"), F.col("life").alias("id")), named("advances", "advance", "advance_id"),
+        moved.where("repaid_advance_id IS NOT NULL").select(F.lit("advances").alias("table"), F.col("repaid_advance_id").alias("id")),
+        named("sales_contracts", "sell", "contract_id"), named("sales_contracts", "settle", "contract_id"),
+        done["settle"].where(ok).select(F.lit("payments").alias("table"), business_id("PAY", F.col("request_id"), F.col("ts")).alias("id")),
+        named("release_orders", "order_release", "release_order_id"), named("release_orders", "confirm_release", "release_order_id"),
+        named("disputes", "dispute", "dispute_id"), named("disputes", "resolve", "dispute_id"),
+    ])
+    return LogResult(decisions, touched, build_effects)

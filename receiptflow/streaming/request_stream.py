@@ -2,11 +2,11 @@
 
 Each micro-batch of requests is applied, in seq order, by the command-log job against the
 snapshots left by the previous micro-batch, so a command sees the effects of every earlier one,
-and can name objects by the requests of earlier batches that made them. Each batch writes a new
-version of the tables that commands change under `<state>/v=<batch id>/<table>`, its audit events
-under `<state>/audit_events/batch=<id>` and its decisions under `<state>/decisions/batch=<id>`.
-Tables that no command changes are read where they are. A redelivered request (already decided in
-an earlier batch) is skipped.
+and can name objects by the requests of earlier batches that made them. Tables that commands change
+are kept in buckets under `<state>/<table>` (see `sources.buckets`), and a batch rewrites only the
+buckets it touches; all others are read where they are. A batch's audit events are written under
+`<state>/audit_events/batch=<id>` and its decisions under `<state>/decisions/batch=<id>`. A
+redelivered request (already decided in an earlier batch) is skipped.
 
 A batch replayed after a restart reads the same previous version and rewrites its own, so the
 ledger ends up the same. Callers must keep request seqs increasing across batches.
@@ -21,19 +21,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from receiptflow.plans.command_log import CHANGING_TABLES, apply_request_log
-from receiptflow.schemas import REQUESTS
+from receiptflow.schemas import LEDGER_TABLES, PAYMENTS, REQUESTS
+from receiptflow.sources.buckets import BucketedTable
 from receiptflow.sources.tables import conform
 from receiptflow.streaming.common import read_parquet_stream
 
-def version_dir(state_dir: str, batch_id: int) -> str:
-    return os.path.join(state_dir, f"v={batch_id}")
-
-
-def load_snapshots(spark: SparkSession, state_dir: str, batch_id: int, initial: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    if batch_id == 0:
-        return dict(initial)
-    prev = version_dir(state_dir, batch_id - 1)
-    return initial | {name: spark.read.parquet(os.path.join(prev, name)) for name in CHANGING_TABLES}
+def ledger_state(spark: SparkSession, state_dir: str) -> dict[str, BucketedTable]:
+    """The tables that commands change. Version n is the ledger before micro-batch n."""
+    schemas = {**LEDGER_TABLES, "payments": PAYMENTS}
+    return {name: BucketedTable(spark, os.path.join(state_dir, name), key, schemas[name]) for name, key in CHANGING_TABLES.items()}
 
 
 def decided_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
@@ -47,13 +43,20 @@ def decided_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFr
 
 def apply_batch(spark: SparkSession, requests: DataFrame, batch_id: int, state_dir: str,
                 initial: dict[str, DataFrame]) -> None:
-    tables = load_snapshots(spark, state_dir, batch_id, initial)
+    state = ledger_state(spark, state_dir)
+    if batch_id == 0:
+        for name, table in state.items():
+            table.create(initial[name] if name in initial else spark.createDataFrame([], PAYMENTS))
     decided = decided_before(spark, state_dir, batch_id)
     fresh = conform(requests, REQUESTS).join(decided.select("request_id"), "request_id", "left_anti")
-    result = apply_request_log(fresh, tables, decided=decided)
-    out = version_dir(state_dir, batch_id)
-    for name in CHANGING_TABLES:
-        result.tables[name].write.mode("overwrite").parquet(os.path.join(out, name))
+    result = apply_request_log(fresh, initial | {name: table.read(batch_id) for name, table in state.items()}, decided=decided)
+    anyone = next(iter(state.values()))
+    touched: dict[str, list[int]] = {name: [] for name in state}
+    for name, bucket in result.touched.select("table", anyone.bucket_of("id")).distinct().collect():
+        touched[name].append(bucket)
+    after = result.tables_from({name: table.read(batch_id, touched[name]) for name, table in state.items()})
+    for name, table in state.items():
+        table.update(batch_id + 1, touched[name], after[name])
     for name, df in (("audit_events", result.events), ("decisions", result.decisions)):
         df.write.mode("overwrite").parquet(os.path.join(state_dir, name, f"batch={batch_id}"))
 

@@ -195,11 +195,15 @@ def test_log_equals_a_plain_replay(spark, tmp_path, folder, log):
 def test_cutting_the_log_changes_nothing(spark, small_dir, tmp_path):
     t = Ledger(spark, small_dir)
     ledger = {name: t.table(name) for name in LEDGER_TABLES if name != "requests"}
-    whole = sorted(map(tuple, command_log.apply_request_log(t.flow_requests, ledger).decisions.collect()))
+    whole = command_log.apply_request_log(t.flow_requests, ledger)
     seqs = sorted(r.seq for r in t.flow_requests.collect())
-    cuts = [seqs[len(seqs) // 4], seqs[len(seqs) // 2], seqs[-1]]
+    cuts = [seqs[len(seqs) // 4], seqs[-5], seqs[-1]]
     state = str(tmp_path)
     for batch, (low, high) in enumerate(zip([0, *cuts], cuts)):
-        part = t.flow_requests.where(f"seq > {low} AND seq <= {high}")
-        request_stream.apply_batch(spark, part, batch, state, ledger)
-    assert sorted(map(tuple, request_stream.stream_decisions(spark, state).collect())) == whole
+        request_stream.apply_batch(spark, t.flow_requests.where(f"seq > {low} AND seq <= {high}"), batch, state, ledger)
+    assert sorted(map(tuple, request_stream.stream_decisions(spark, state).collect())) == sorted(map(tuple, whole.decisions.collect()))
+    for name, table in request_stream.ledger_state(spark, state).items():
+        now, want = table.read(3), whole.tables[name]
+        assert now.count() == want.count() and now.exceptAll(want).isEmpty(), name
+        rewritten = sum(version == 3 for version in table.held(3).values())
+        assert rewritten <= 4, name  # the last part has four requests

@@ -85,10 +85,22 @@ def test_scan_stream_equals_batch(spark, odd_dir, run_dir):
     requests = read_table(spark, odd_dir, "requests")
     t = {n: read_table(spark, odd_dir, n) for n in ("dwr_receipts", "advances", "disputes")}
     src, sink, ck = (os.path.join(run_dir, x) for x in ("src", "sink", "ck"))
-    _run_in_two_sessions(lambda: scan_stream.start_scan_stream(spark, src, t["dwr_receipts"], t["advances"],
-                                                               t["disputes"], sink, ck, max_files_per_trigger=1),
-                         requests, src)
-    _same(spark.read.parquet(sink), registry.verify_scans(requests, t["dwr_receipts"], t["advances"], t["disputes"]))
+    flags = scan_stream.create_registry(spark, os.path.join(run_dir, "registry"), *t.values())
+    _run_in_two_sessions(lambda: scan_stream.start_scan_stream(spark, src, flags, sink, ck, max_files_per_trigger=1), requests, src)
+    _same(scan_stream.scan_verdicts(spark, sink), registry.verify_scans(requests, t["dwr_receipts"], t["advances"], t["disputes"]))
+
+
+def test_registry_follows_changed_receipts(spark, odd_dir, run_dir):
+    t = {n: read_table(spark, odd_dir, n) for n in ("dwr_receipts", "advances", "disputes")}
+    flags = scan_stream.create_registry(spark, run_dir, *t.values())
+    some = t["dwr_receipts"].select("receipt_id").distinct().limit(2)
+    ids = [r.receipt_id for r in some.collect()]
+    t["disputes"] = t["disputes"].where(F.col("receipt_id").isin(ids)).withColumn("status", F.lit("open")).unionByName(
+        t["disputes"].where(~F.col("receipt_id").isin(ids)))
+    t["dwr_receipts"] = t["dwr_receipts"].withColumn("expiry_ts", F.when(F.col("receipt_id").isin(ids), F.lit(None)).otherwise(F.col("expiry_ts")))
+    scan_stream.refresh_registry(flags, spark.createDataFrame([(i,) for i in ids], "receipt_id string"), *t.values())
+    assert flags.latest() == 1 and sum(v == 1 for v in flags.held(1).values()) <= 2
+    _same(flags.read(1), registry.registry_flags(*t.values()))
 
 
 def test_stream_jobs_on_sample(spark, medium_dir):
@@ -107,6 +119,5 @@ def test_command_stream_decides_each_request_once(spark, small_dir, run_dir):
     got = request_stream.stream_decisions(spark, state)
     assert got.count() == requests.select("request_id").distinct().count()
     assert got.select("request_id").distinct().count() == got.count()
-    latest = os.path.join(state, f"v={q.lastProgress['batchId']}")
-    assert spark.read.parquet(os.path.join(latest, "dwr_receipts")).count() >= \
-        read_table(spark, small_dir, "dwr_receipts").count()
+    latest = request_stream.ledger_state(spark, state)["dwr_receipts"].read(q.lastProgress["batchId"] + 1)
+    assert latest.count() >= read_table(spark, small_dir, "dwr_receipts").count()
