@@ -151,9 +151,10 @@ def keep_one(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS)
     rows = _labelled(docs, shingle, max_bits).groupBy("_label", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("_n"))
     kept = (rows.groupBy("_label").agg(F.min(F.struct(F.col("doc_id").isNull().alias("_none"), "doc_id", "text_hash", "_n")).alias("_row"))
             .select(F.col("_row.doc_id").alias("_id"), F.col("_row.text_hash").alias("_hash"), "_row._n"))
-    df = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"))
+    df = whole.join(kept, F.col("_doc.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("_doc.text") == F.col("_hash")))
     once, often = df.where("_n = 1"), df.where("_n > 1").dropDuplicates(["_id", "_hash"])
-    return once.unionByName(often).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return once.unionByName(often).select(*[F.col(f"_doc.`{c}`") for c in docs.columns])
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:

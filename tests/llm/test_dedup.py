@@ -117,6 +117,12 @@ def test_groups_without_ids_of_their_own_keep_a_document(spark):
     assert sorted((r.text, r.doc_id) for r in kept) == sorted(zip(texts, (None, None, 7, 7)))
 
 
+def test_columns_named_like_the_operators_own_stay(spark):
+    docs = frame(spark).selectExpr("*", "doc AS _n", "spans AS _id", "doc AS _hash", "text AS _label", "doc AS _doc")
+    kept = simhash.keep_one(docs)
+    assert kept.columns == docs.columns and all(r._n == r.doc == r._doc and r._label == r.text for r in kept.collect())
+
+
 def test_components_of_a_long_chain(spark):
     ids = np.random.default_rng(3).permutation(60).tolist()
     got = components(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")).collect()
