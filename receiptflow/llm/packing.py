@@ -21,8 +21,8 @@ from receiptflow.llm.text import documents, text_slices
 from receiptflow.sources.tables import materialize
 
 CAPACITY = 2048
-#: Words a worker remembers the token ids of.
-REMEMBERED_WORDS = 600_000
+#: Words a worker remembers the token ids of before those not met again lately are forgotten.
+REMEMBERED_WORDS = 450_000
 #: New words that go through the tokenizer as one text.
 WORDS_AT_ONCE = 64
 BUCKET_ROWS = 100_000
@@ -40,6 +40,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
         self.mark_id, self.mark = max(special.items(), default=(None, None))
 
@@ -62,11 +63,14 @@ class WordEncoder:
         """For each text its ids as little-endian 32-bit numbers."""
         split = [t.encode().split() if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         used = set()
         for ws in split:
             used.update(ws)
-        self._learn(list(used - self.known.keys()))
+        new = used - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        self._learn(list(new - again))
         for ws in split:
             yield b"".join(map(self.known.__getitem__, ws))
 

@@ -24,6 +24,14 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     assert n == len(got)
 
 
+def test_forgotten_words_are_looked_up_again(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 5)
+    encoder = packing.WordEncoder(packing.tokenizer_definition())
+    texts = [t for _, t, *_ in rows()]
+    got = [next(encoder.encode([t])) for t in texts]
+    assert got == list(packing.WordEncoder(packing.tokenizer_definition()).encode(texts))
+
+
 def test_packed_sequences_hold_every_token(spark):
     tokenizer = Tokenizer.from_str(packing.tokenizer_definition())
     sequences, places = {}, {}
