@@ -4,22 +4,27 @@ A window's anchor is the smallest hash among the short grams inside it. Equal wi
 anchors, so a window can only repeat if its anchor does, and neighbouring windows mostly share one:
 counting anchors gives an upper bound for every window's count at a small part of the cost. Each
 partition sketches its anchors, the sketches are merged, and only windows whose anchor was counted
-twice or more go on to an exact comparison. The sketch has a fixed size; in a corpus too large for
-it more windows go on, and none is lost.
+twice or more go on to an exact comparison. The sketch grows with the corpus, so the share of windows
+that go on for nothing stays the same, up to the largest size that is broadcast; beyond it more
+windows go on, and none is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, functions as F
 
 from receiptflow.llm.text import text_slices
 
-#: Two rows of 2^27 counters, of which a merged sketch keeps one bit each: 32 MB to broadcast.
-ROW_BITS = 27
 ROWS = 2
+#: Counters of a row that are merged together.
 PART_BITS = 21
+#: A row has between 2^21 and 2^29 counters. A merged sketch keeps one bit of each: 128 MB at most.
+MAX_ROW_BITS = 29
+#: Counters a row has at least for every anchor expected, as a power of two.
+SPARE_BITS = 3
 
 
 def odd_numbers(n: int, seed: int):
@@ -56,19 +61,28 @@ def anchors(grams, inside, width: int):
     return least, grams[chosen & (grams != 0)]
 
 
-def _cells(values) -> Iterator:
+def row_bits(n_anchors: float) -> int:
+    """Width of a sketch's rows, as a power of two, for a number of anchors."""
+    return min(MAX_ROW_BITS, max(PART_BITS, math.ceil(math.log2(max(n_anchors, 1))) + SPARE_BITS))
+
+
+def _cells(values, width: int) -> Iterator:
     import numpy as np
     for row, factor in enumerate(odd_numbers(ROWS, 11)):
-        yield (row << ROW_BITS) + (mixed(values) * factor >> np.uint64(64 - ROW_BITS)).astype(np.int64)
+        yield (row << width) + (mixed(values) * factor >> np.uint64(64 - width)).astype(np.int64)
 
 
-def sketch(docs: DataFrame, chosen: Callable):
+def sketch(docs: DataFrame, chosen: Callable, spacing: float):
     """Merged sketch of all anchors, as one bit per counter that reached two, broadcast.
-    `docs` has the text as its only column; `chosen(texts)` gives the anchors of some texts."""
+    `docs` has the text as its only column; `chosen(texts)` gives the anchors of some texts, about
+    one in `spacing` bytes."""
+    n_bytes = docs.select(F.sum(F.octet_length(docs.columns[0]).cast("long"))).first()[0] or 0
+    width = row_bits(n_bytes / spacing)
+
     def partial(batches):
         import numpy as np
         import pyarrow as pa
-        held = [np.concatenate(list(_cells(chosen(part.column(0).to_pylist()))))
+        held = [np.concatenate(list(_cells(chosen(part.column(0).to_pylist()), width)))
                 for part in text_slices(batches)]
         if not held:
             return
@@ -101,7 +115,7 @@ def sketch(docs: DataFrame, chosen: Callable):
 
     import numpy as np
     schema = "part int, cells binary"
-    bits = np.zeros(ROWS << ROW_BITS - 3, np.uint8)
+    bits = np.zeros(ROWS << width - 3, np.uint8)
     size = 1 << PART_BITS - 3
     merged = docs.mapInArrow(partial, schema).repartition("part").sortWithinPartitions("part").mapInArrow(merge, schema)
     for part, cells in merged.toLocalIterator():
@@ -113,7 +127,7 @@ def seen_again(bits, values):
     """Whether the sketch counts each anchor at least twice."""
     import numpy as np
     again = np.ones(len(values), bool)
-    for cells in _cells(values):
+    for cells in _cells(values, (8 * len(bits) // ROWS).bit_length() - 1):
         again &= bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1 == 1
     return again
 

@@ -14,6 +14,8 @@ from receiptflow.llm.text import documents, text_slices
 
 WINDOW = 20
 GRAM = 8
+#: About every seventh word begins an anchor.
+ANCHOR_SPACING = 40
 
 
 def _word_hashes(texts: list[bytes]):
@@ -59,7 +61,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Windows are compared by 128 bits of hash. A null text has no words; a null doc_id comes before
     all others. Rows that repeat a document are one document delivered twice and get the same result."""
     docs = docs.select(doc_key().alias("_key"), "doc_id", "text")
-    bits = sketch(docs.select("text"), lambda texts: _windows(texts)[4])
+    bits = sketch(docs.select("text"), lambda texts: _windows(texts)[4], ANCHOR_SPACING)
 
     def candidates(batches):
         import numpy as np

@@ -19,6 +19,10 @@ GRAM = 32
 WORD = 8
 SHALLOW = 3
 SLICE_BYTES = 2_000_000
+#: Bytes from one anchor to the next, on average.
+ANCHOR_SPACING = (LENGTH - GRAM) / 2
+#: Batches of stretches around one anchor that are held before equal ones are merged.
+HELD_BATCHES = 8
 
 
 def _windows(texts: list[bytes]):
@@ -99,6 +103,30 @@ def _runs(flags, breaks):
     return begin, stop - begin + 1
 
 
+def merge_equal(stretches):
+    """One row for every distinct `piece` of an Arrow table; `several` tells whether it occurs more
+    than once."""
+    import numpy as np
+    import pyarrow as pa
+    known = {}
+    same = np.fromiter((known.setdefault(piece, i) for i, piece in enumerate(stretches.column("piece").to_pylist())),
+                       np.int64, stretches.num_rows)
+    kept = np.fromiter(known.values(), np.int64, len(known))
+    times = np.bincount(same, 1 + stretches.column("several").to_numpy().astype(np.int64))
+    merged = stretches.take(pa.array(kept))
+    return merged.set_column(merged.column_names.index("several"), "several", pa.array(times[kept] > 1))
+
+
+def unsettled(stretches):
+    """Distinct stretches without those that have an anchor to themselves and occur several times:
+    all their windows repeat, and there is nothing to compare them with."""
+    import numpy as np
+    import pyarrow as pa
+    group = np.unique(stretches.column("anchor").to_numpy(), return_inverse=True)[1]
+    alone = np.bincount(group)[group] == 1
+    return stretches.filter(pa.array(~(alone & stretches.column("several").to_numpy())))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, clean): `clean` (binary) is what remains of the text's
     UTF-8 bytes without every byte under a LENGTH-byte string that also starts anywhere else in
@@ -108,7 +136,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Strings are judged on the texts as they came. A null text is empty. Repeated rows are copies
     of each other like any two equal documents."""
     docs = docs.select(doc_key().alias("_key"), F.xxhash64("text").alias("_hash"), "doc_id", "text")
-    bits = sketch(docs.select("text"), lambda texts: _windows(_encoded(texts))[3])
+    bits = sketch(docs.select("text"), lambda texts: _windows(_encoded(texts))[3], ANCHOR_SPACING)
 
     def suspects(batches):
         """Stretches of neighbouring windows with one repeated anchor; equal stretches once."""
@@ -140,7 +168,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         import numpy as np
         import pyarrow as pa
 
-        def solve(table):
+        def solve(batches):
+            table = unsettled(merge_equal(pa.Table.from_batches(batches)))
+            if not table.num_rows:
+                return
             pieces = table.column("piece").combine_chunks()
             if isinstance(pieces, pa.ChunkedArray):
                 pieces = pieces.chunk(0)
@@ -153,7 +184,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             group = np.unique(table.column("anchor").to_numpy(), return_inverse=True)[1][row]
             twin = has_twin(np.concatenate([data, np.zeros(2 * WORD, np.uint8)]), offsets[row] + within, group)
             begin, count = _runs(~twin & ~table.column("several").to_numpy()[row], within == 0)
-            return pa.RecordBatch.from_arrays(
+            yield pa.RecordBatch.from_arrays(
                 [pa.array(table.column("_key").to_numpy()[row[begin]]), pa.array(table.column("_hash").to_numpy()[row[begin]]),
                  pa.array(table.column("start").to_numpy()[row[begin]] + within[begin]),
                  pa.array(count)], names=["_k", "_h", "start", "n"])
@@ -165,13 +196,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             anchor = batch.column(0).to_numpy()
             cut = int(np.searchsorted(anchor, anchor[-1]))
             if held and (cut or held[-1].column(0)[-1].as_py() != anchor[-1]):
-                yield solve(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                yield from solve([*held, batch.slice(0, cut)])
                 held = []
             elif cut:
-                yield solve(pa.Table.from_batches([batch.slice(0, cut)]))
+                yield from solve([batch.slice(0, cut)])
             held.append(batch.slice(cut))
+            if len(held) > HELD_BATCHES:
+                held = merge_equal(pa.Table.from_batches(held)).combine_chunks().to_batches()
         if held:
-            yield solve(pa.Table.from_batches(held))
+            yield from solve(held)
 
     def clean(batches):
         import numpy as np

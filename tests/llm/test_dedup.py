@@ -4,11 +4,13 @@ import collections
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from receiptflow.llm import simhash, substrings, suffixes
 from receiptflow.llm.graph import components
+from receiptflow.llm.repeats import mixed, seen_again, sketch
 
 from tests.llm.corpus import frame, rows
 
@@ -48,6 +50,26 @@ def test_bytes_of_repeated_strings_go(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("n", [1 << 18, 1 << 21])
+def test_sketch_passes_few_single_anchors_at_any_size(spark, n):
+    docs = spark.createDataFrame([(f"{part:08d}",) for part in range(8)], "text string")
+
+    def chosen(texts):
+        return np.concatenate([mixed(np.arange(n // 8, dtype=np.uint64) + np.uint64(int(t) * n)) for t in texts])
+
+    bits = sketch(docs, chosen, 64 / n).value
+    assert seen_again(bits, chosen(["00000003"])).mean() < 0.03
+    assert seen_again(sketch(docs.union(docs), chosen, 64 / n).value, chosen(["00000003"])).all()
+
+
+def test_equal_stretches_are_merged_and_lone_ones_settled():
+    stretches = pa.table({"anchor": [1, 1, 2, 2, 3], "several": [False] * 5, "piece": [b"a", b"a", b"b", b"c", b"d"]})
+    merged = suffixes.merge_equal(stretches)
+    assert merged.column("piece").to_pylist() == [b"a", b"b", b"c", b"d"]
+    assert merged.column("several").to_pylist() == [True, False, False, False]
+    assert suffixes.unsettled(merged).column("piece").to_pylist() == [b"b", b"c", b"d"]
+
+
 @pytest.mark.parametrize("doc_id", [None, 4])
 def test_repeated_bytes_go_whatever_the_ids(spark, doc_id):
     letters = np.random.default_rng(8).integers(97, 123, 1100).astype(np.uint8).tobytes().decode()
