@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from receiptflow.constants import DEFAULT_AS_OF, DEFAULT_LTV
-from receiptflow.operators import access, audit, books, finance, integrity, registry, reports, storage, workflows
+from receiptflow.operators import access, audit, books, finance, history, integrity, reconcile, registry, reports, storage, workflows
 from receiptflow.operators.dedupe import first_per_key
 from receiptflow.plans import command_log, outputs
 from receiptflow.schemas import LEDGER_TABLES
@@ -226,6 +226,36 @@ def receipt_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.receipt_cohorts(Ledger(spark, data_dir).audit_events)
 
 
+def market_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What buyers really paid per litre. The prices are also written as the table `market_prices`
+    under `output_dir`, or a fresh folder below the shared checkpoint folder; `value_receipts` takes
+    that table as its reference prices."""
+    t = Ledger(spark, data_dir)
+    prices = history.market_prices(t.sales_contracts, t.dwr_receipts, t.dairy_lots, t.entities)
+    path = outputs.write_table(prices.withColumn("seq", F.lit(0).cast("long")), output_dir or fresh_folder(spark, "tables"), "market_prices")
+    return spark.read.parquet(path).drop("seq")
+
+
+def borrower_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return history.borrower_history(t.advances, t.dwr_receipts, t.disputes)
+
+
+def double_pledged_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return history.double_pledged_periods(t.dwr_receipts, t.advances, t.liens)
+
+
+def recall_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return history.recall_list(t.dairy_lots, t.dwr_receipts, t.sales_contracts, t.release_orders)
+
+
+def reconcile_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return reconcile.reconcile_audit_log({name: t.table(name) for name in reconcile.TRAILS}, t.audit_events)
+
+
 # Audit log. Default parameters: the audit filter shows issued receipts, the search looks for the
 # largest cooperative hub, and the audit page lists receipt events.
 AUDIT_FILTER_EVENT_TYPE = "receipt_issued"

@@ -130,13 +130,18 @@ def audit_log_view(events: DataFrame, event_type: str = ALL, entity_type: str =
                       "entity_id", "details_json")
 
 
-def details_receipt(details: Column) -> Column:
-    """The receipt_id member of an event's details; null unless the whole text is one JSON object,
-    in which a number N may be written np.float64(N)."""
+def details_object(details: Column) -> Column:
+    """An event's details as a variant; null unless the whole text is one JSON object, in which a
+    number N may be written np.float64(N)."""
     text = F.regexp_replace(details, r"(:\s*)np\.float64\(([-+0-9.eE]+)\)", "$1$2")
     # As the only item of a list, nothing may follow the object.
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.try_variant_get(parsed, "$[0].receipt_id", "string"))
+    return F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def details_receipt(details: Column) -> Column:
+    """The receipt_id member of an event's details; null if they cannot be read."""
+    return F.try_variant_get(details_object(details), "$.receipt_id", "string")
 
 
 def receipt_events(events: DataFrame) -> DataFrame:
