@@ -14,28 +14,29 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 @dataclass(frozen=True)
 class Layout:
-    """A record layout. `paths` are its nested fields in Spark's notation without value types,
-    names sorted. Either `turns` names a list whose items have a role and a text field, or
+    """A record layout. Either `turns` names a list whose items have a role and a text field, or
     `fields` lists single fields with the role each one speaks for."""
 
     name: str
-    paths: str
     turns: str = ""
     role: str = ""
     text: str = ""
     fields: tuple[tuple[str, str], ...] = ()
     roles: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def paths(self) -> list[str]:
+        """The nested field paths it reads, sorted; [] stands for the items of a list."""
+        single = [name for name, _ in self.fields]
+        return sorted(single or [self.turns, f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"])
+
 
 LAYOUTS = (
-    Layout("messages", "OBJECT<messages: ARRAY<OBJECT<content, role>>>", "messages", "role", "content"),
-    Layout("shared", "OBJECT<conversations: ARRAY<OBJECT<from, value>>>", "conversations", "from", "value",
-           roles={"human": "user", "gpt": "assistant"}),
-    Layout("instruction", "OBJECT<input, instruction, output>",
-           fields=(("instruction", "system"), ("input", "user"), ("output", "assistant"))),
-    Layout("prompt", "OBJECT<prompt, response>", fields=(("prompt", "user"), ("response", "assistant"))),
+    Layout("messages", "messages", "role", "content"),
+    Layout("shared", "conversations", "from", "value", roles={"human": "user", "gpt": "assistant"}),
+    Layout("instruction", fields=(("instruction", "system"), ("input", "user"), ("output", "assistant"))),
+    Layout("prompt", fields=(("prompt", "user"), ("response", "assistant"))),
 )
-VALUE_TYPES = r"(: )?\b(VOID|STRING|BOOLEAN|BIGINT|DOUBLE|DECIMAL\([0-9, ]+\))(?=[,>]|$)"
 OPEN, CLOSE = "<turn>", "</turn>\n"
 #: Escapes inside texts and roles. After escaping, a backslash only ever starts one of these.
 ESCAPES = (("\\", "\\b"), ("<", "\\l"))
@@ -44,9 +45,18 @@ LINE = ("\n", "\\n")
 ANY_LENGTH = {"maxStringLen": str(2 ** 31 - 1)}
 
 
-def field_paths(record: Column) -> Column:
-    """The nested field names of a variant value, without the types of plain values."""
-    return F.regexp_replace(F.schema_of_variant(record), VALUE_TYPES, "")
+def field_paths(top: Column, items: dict[str, Column], layouts: tuple[Layout, ...]) -> Column:
+    """The nested field paths of a record that some layout reads, sorted. `top` are its own field
+    names, `items` the field names in each list's items. Further fields do not matter."""
+    def inside(name: str, names: Column) -> Column:
+        return F.transform(F.coalesce(names, F.array().cast("array<string>")), lambda n: F.concat(F.lit(f"{name}[]."), n))
+
+    read = sorted({path for layout in layouts for path in layout.paths})
+    return F.array_sort(F.array_intersect(F.concat(top, *[inside(name, names) for name, names in items.items()]), F.array(*[F.lit(path) for path in read])))
+
+
+def _item_names(items: Column) -> Column:
+    return F.flatten(F.transform(items, lambda i: F.coalesce(F.map_keys(i), F.array().cast("array<string>"))))
 
 
 def _turns(layout: Layout) -> Column:
@@ -69,34 +79,32 @@ def _read_items(layout: Layout, items: Column) -> Column:
     return F.transform(items, turn)
 
 
-def _long_turns(layout: Layout) -> tuple[Column, Column]:
-    """Whether a record too long for a variant has the layout, and its turns."""
-    names = lambda keys: F.array_sort(F.array_distinct(keys))
-    same = lambda keys, wanted: names(keys) == F.array(*[F.lit(n) for n in sorted(wanted)])
+def _long_turns(layout: Layout) -> Column:
+    """The turns of a record too long for a variant."""
     if layout.fields:
-        said = F.array(*[F.struct(F.lit(role).alias("role"), F.coalesce(F.col("_m")[name], F.lit("")).alias("text"))
+        return F.array(*[F.struct(F.lit(role).alias("role"), F.coalesce(F.col("_m")[name], F.lit("")).alias("text"))
                          for name, role in layout.fields])
-        return same(F.map_keys("_m"), [name for name, _ in layout.fields]), said
-    items = F.from_json(F.col("_m")[layout.turns], "array<map<string,string>>", ANY_LENGTH)
-    match = same(F.map_keys("_m"), [layout.turns]) & same(
-        F.flatten(F.transform(items, lambda i: F.coalesce(F.map_keys(i), F.array().cast("array<string>")))), [layout.role, layout.text])
-    return match, _read_items(layout, items)
+    return _read_items(layout, F.from_json(F.col("_m")[layout.turns], "array<map<string,string>>", ANY_LENGTH))
 
 
 def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """Adds `layout` and `turns` (role, text) to rows with a JSON text column `record`. Nulls read
-    as empty. A record that is no JSON or matches no layout keeps its row with both null."""
+    """Adds `layout` and `turns` (role, text) to rows with a JSON text column `record`, in place of
+    columns that have these names. Nulls read as empty. A record matches the layout whose fields it
+    has, whatever other fields stand beside them. One that is no JSON, matches no layout or has the
+    fields of several keeps its row with both null."""
+    lists = sorted({layout.turns for layout in layouts if layout.turns})
     df = records.withColumn("_v", F.try_parse_json("record"))
-    df = df.withColumn("_f", F.xxhash64(field_paths(F.col("_v")))).withColumn(
-        "_m", F.when(F.col("_v").isNull(), F.from_json("record", "map<string,string>", ANY_LENGTH)))
+    df = df.withColumn("_m", F.when(F.col("_v").isNull(), F.from_json("record", "map<string,string>", ANY_LENGTH)))
+    short = field_paths(F.map_keys(F.try_variant_get("_v", "$", "map<string,variant>")), {
+        name: _item_names(F.try_variant_get("_v", f"$.{name}", "array<map<string,variant>>")) for name in lists}, layouts)
+    long = field_paths(F.map_keys("_m"), {
+        name: _item_names(F.from_json(F.col("_m")[name], "array<map<string,string>>", ANY_LENGTH)) for name in lists}, layouts)
+    df = df.withColumn("_f", F.xxhash64(F.when(F.col("_v").isNotNull(), short).otherwise(long)))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role:string,text:string>>")
     for layout in layouts:
-        match = F.col("_f") == F.xxhash64(F.lit(layout.paths))
+        match = F.col("_f") == F.xxhash64(F.array(*[F.lit(path) for path in layout.paths]))
         name = F.when(match, F.lit(layout.name)).otherwise(name)
-        turns = F.when(match, _turns(layout)).otherwise(turns)
-        match, said = _long_turns(layout)
-        match = F.col("_m").isNotNull() & match
-        name, turns = F.when(match, F.lit(layout.name)).otherwise(name), F.when(match, said).otherwise(turns)
+        turns = F.when(match, F.when(F.col("_v").isNotNull(), _turns(layout)).otherwise(_long_turns(layout))).otherwise(turns)
     return df.withColumn("layout", name).withColumn("turns", turns).drop("_v", "_f", "_m")
 
 
