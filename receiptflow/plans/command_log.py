@@ -17,7 +17,7 @@ own. The outcome is the same if the log is cut into parts that are applied one a
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -105,6 +105,13 @@ def materialize_together(parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: stored.where(F.col("__part") == name).select(*df.columns) for name, df in parts.items()}
 
 
+def named_rows(table: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows of a table whose key is among `ids` (one column). Lookups of the log then move only
+    the part of the ledger that it names, however large the rest is."""
+    wanted = ids.toDF("__named").where(F.col("__named").isNotNull()).distinct()
+    return table.join(wanted, F.col(key) == F.col("__named"), "left_semi")
+
+
 def _in_order(df: DataFrame) -> DataFrame:
     """Decisions of a batch in which the first request for a target wins, in the terms of a log:
     later ones find the target no longer free."""
@@ -130,29 +137,38 @@ def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str =
                                   "intake": wf.checked_intakes(requests, t["tanks"], t["custodians"], t["entities"], acc)})
     new_lots, intake_events = wf.intake_effects(first["intake"].where(ok))
     lots = append_rows(t["dairy_lots"], new_lots)
-    issue = materialize(wf.checked_issues(requests, lots, t["entities"], t["custodians"], t["dwr_receipts"], acc), "command-log")
+    issued = requests.where("command = 'issue'").select("lot_id")
+    issue = materialize(wf.checked_issues(
+        requests, named_rows(lots.select("lot_id", "owner_entity_id", "custodian_id", "expiry_ts", "status", "seq"), "lot_id", issued),
+        t["entities"], t["custodians"], named_rows(t["dwr_receipts"].select("lot_id").distinct(), "lot_id", issued), acc), "command-log")
     new_receipts, issue_events = wf.issue_effects(issue.where(ok))
     receipts = append_rows(t["dwr_receipts"], new_receipts)
 
+    scans = scans_of(requests).select("request_id", "seq", "ts", scan_receipt_id("scan_text").alias("receipt_id"))
+    known = materialize(named_rows(current_receipts(receipts.select(
+        "receipt_id", "lot_id", "owner_entity_id", "custodian_id", "status", "expiry_ts", "seq")), "receipt_id",
+        requests.select("receipt_id").unionByName(scans.select("receipt_id"))), "command-log")
+    pledged = named_rows(lots.select("lot_id", "quantity_liters", "product_type").distinct(), "lot_id", known.select("lot_id"))
     second = materialize_together({
-        "advance": wf.with_advance_terms(wf.checked_advances(requests, receipts, lots, t["entities"], acc, check_status=False)),
-        "sell": wf.checked_sales(requests, receipts, acc, check_status=False),
-        "order_release": wf.checked_release_orders(requests, receipts, acc, check_status=False).withColumn(
+        "advance": wf.with_advance_terms(wf.checked_advances(requests, known, pledged, t["entities"], acc, check_status=False)),
+        "sell": wf.checked_sales(requests, known, acc, check_status=False),
+        "order_release": wf.checked_release_orders(requests, known, acc, check_status=False).withColumn(
             "release_order_id", wf.when_accepted(business_id("RO", F.col("request_id"), F.col("ts")))),
-        "dispute": wf.checked_disputes(requests, receipts, acc),
+        "dispute": wf.checked_disputes(requests, known, acc),
         "scan": join_reduced(
-            scans_of(requests).select("request_id", "seq", "ts", scan_receipt_id("scan_text").alias("receipt_id")), "receipt_id",
-            current_receipts(receipts.select("receipt_id", "expiry_ts", "seq")).select(
+            scans, "receipt_id", current_receipts(known.select("receipt_id", "expiry_ts", "seq")).select(
                 "receipt_id", "expiry_ts", F.col("seq").alias("born_seq"))).withColumn("accepted", F.lit(True)),
     })
     contracts = append_rows(t["sales_contracts"], wf.sale_effects(second["sell"].where(ok))[0])
     orders = append_rows(t["release_orders"], wf.release_order_effects(
         second["order_release"].where(ok).withColumn("custodian_id", F.col("rec_custodian_id")))[0])
     disputes = append_rows(t["disputes"], wf.dispute_effects(second["dispute"].where(ok))[0])
+    closing = named_rows(receipts.select("receipt_id", "status", "seq"), "receipt_id", orders.select("receipt_id").unionByName(
+        disputes.select("receipt_id")))
     third = materialize_together({
         "settle": wf.checked_settlements(requests, contracts, acc, check_status=False),
-        "confirm_release": wf.checked_confirmations(requests, orders, receipts, acc, check_status=False),
-        "resolve": wf.checked_resolutions(requests, disputes, receipts, acc, check_status=False),
+        "confirm_release": wf.checked_confirmations(requests, orders, closing, acc, check_status=False),
+        "resolve": wf.checked_resolutions(requests, disputes, closing, acc, check_status=False),
     })
     checked = {**first, "issue": issue, **second, **third}
 
@@ -187,18 +203,22 @@ def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str =
 
     done = {kind: decide(kind) for kind in checked}
 
+    new_advances, advance_events = wf.advance_effects(done["advance"].where(ok))
+
+    @cache
+    def payments_made() -> DataFrame:
+        repaid = first_per_key(append_rows(t["advances"], new_advances).select("advance_id", "advance_xof", "fee_xof", "seq"), "advance_id") \
+            .drop("seq").withColumnRenamed("advance_id", "repaid_advance_id")
+        settled = done["settle"].where(ok).withColumn("receipt_id", F.col("con_receipt_id"))
+        return materialize(wf.with_proceeds(settled.join(repaid, "repaid_advance_id", "left")), "command-log")
+
     def build_effects(parts: dict[str, DataFrame]):
-        was = {**t, **parts}
-        new_advances, advance_events = wf.advance_effects(done["advance"].where(ok))
+        was, paid = {**t, **parts}, payments_made()
         new_contracts, sale_events = wf.sale_effects(done["sell"].where(ok))
         new_orders, order_events = wf.release_order_effects(
             done["order_release"].where(ok).withColumn("custodian_id", F.col("rec_custodian_id")))
         new_disputes, dispute_events = wf.dispute_effects(done["dispute"].where(ok))
         advances = append_rows(was["advances"], new_advances)
-        repaid = first_per_key(advances.select("advance_id", "advance_xof", "fee_xof", "seq"), "advance_id").drop("seq") \
-            .withColumnRenamed("advance_id", "repaid_advance_id")
-        settled = done["settle"].where(ok).withColumn("receipt_id", F.col("con_receipt_id"))
-        paid = materialize(wf.with_proceeds(settled.join(repaid, "repaid_advance_id", "left")), "command-log")
         changed, settle_events = wf.settlement_effects(paid, append_rows(was["sales_contracts"], new_contracts), advances, payee)
         released, confirm_events = wf.confirmation_effects(done["confirm_release"].where(ok).withColumn(
             "receipt_id", F.col("ord_receipt_id")), append_rows(was["release_orders"], new_orders))
@@ -217,8 +237,7 @@ def apply_request_log(requests: DataFrame, t: dict[str, DataFrame], payee: str =
             tank_events, intake_events, issue_events, advance_events, sale_events, settle_events, order_events, confirm_events,
             dispute_events, resolve_events])
 
-    known = F.col("born_seq") < F.col("seq")
-    scanned = (F.when(F.col("receipt_id").isNull(), NO_ID).when(~F.coalesce(known, F.lit(False)), NOT_FOUND)
+    scanned = (F.when(F.col("receipt_id").isNull(), NO_ID).when(~F.coalesce(found, F.lit(False)), NOT_FOUND)
                .otherwise(verdict(expired_at(F.col("expiry_ts"), F.col("ts")), F.coalesce("open_dispute", F.lit(False)))))
     none = F.lit(None).cast("string")
 

@@ -72,3 +72,25 @@ def test_objects_created_earlier_in_the_log(spark):
     final = {r.receipt_id: r.status for r in current_receipts(result.tables["dwr_receipts"]).collect()}
     assert final == {receipt: "pending_sale"}
     assert result.tables["disputes"].where("status = 'resolved'").count() == 1
+
+
+def _ledger_with_receipts(spark, n):
+    t = {name: spark.createDataFrame([], schema) for name, schema in LEDGER_TABLES.items()}
+    t["accounts"] = _table(spark, "accounts", [dict(username="owner", role="owner", entity_id="E-OWN", seq=1)])
+    t["dwr_receipts"] = _table(spark, "dwr_receipts", [
+        dict(receipt_id=f"DWR-{i}", lot_id=f"LOT-{i}", owner_entity_id="E-OWN", custodian_id="C-1", status="active", seq=i)
+        for i in range(n)])
+    return t
+
+
+def test_lookups_take_only_receipts_that_the_log_names(spark, monkeypatch):
+    t = _ledger_with_receipts(spark, 50)
+    requests = _table(spark, "requests", [_req(100, "owner", "sell", receipt_id="DWR-7", buyer_entity_id="E-OWN"),
+                                          _req(101, "owner", "scan", scan_text="DWR-9"), _req(102, "owner", "scan", scan_text="DWR-99")])
+    looked_up = []
+    check = command_log.wf.checked_sales
+    monkeypatch.setattr(command_log.wf, "checked_sales", lambda r, receipts, *args, **kw: looked_up.append(
+        sorted(x.receipt_id for x in receipts.collect())) or check(r, receipts, *args, **kw))
+    got = {r.request_id: r for r in command_log.apply_request_log(requests, t).decisions.collect()}
+    assert looked_up == [["DWR-7", "DWR-9"]]
+    assert got["R100"].accepted and (got["R101"].verdict, got["R102"].verdict) == ("VERIFIED", "NOT_FOUND")
