@@ -14,6 +14,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from receiptflow.sources.tables import COMPRESSION
+
 BUCKETS = 64
 
 
@@ -29,7 +31,7 @@ class BucketedTable:
     def _write(self, df: DataFrame, version: int, kept: dict[int, int]) -> None:
         path = os.path.join(self.folder, f"v={version}")
         bucketed = df.withColumn("bucket", self.bucket_of(self.key))
-        bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path, compression=COMPRESSION)
         written = self.spark.read.schema(f"`{self.key}` string, bucket int").parquet(path).select("bucket").distinct().collect()
         rows = sorted((kept | {r.bucket: version for r in written}).items())
         self.spark.createDataFrame(rows, "bucket int, version int").coalesce(1).write.mode("overwrite").parquet(

@@ -3,6 +3,7 @@ requests created; earlier requests cannot. All rows are made up for the test."""
 
 import datetime as dt
 import hashlib
+import os
 from decimal import Decimal
 
 from pyspark.sql import Row
@@ -10,6 +11,7 @@ from pyspark.sql import Row
 from receiptflow.operators.registry import current_receipts
 from receiptflow.plans import command_log
 from receiptflow.schemas import LEDGER_TABLES
+from receiptflow.streaming import request_stream
 
 T0 = dt.datetime(2025, 3, 1, 8, 0, 0)
 
@@ -94,3 +96,12 @@ def test_lookups_take_only_receipts_that_the_log_names(spark, monkeypatch):
     got = {r.request_id: r for r in command_log.apply_request_log(requests, t).decisions.collect()}
     assert looked_up == [["DWR-7", "DWR-9"]]
     assert got["R100"].accepted and (got["R101"].verdict, got["R102"].verdict) == ("VERIFIED", "NOT_FOUND")
+
+
+def test_first_batch_reads_the_ledger_where_it_is(spark, tmp_path):
+    t = _ledger_with_receipts(spark, 5)
+    requests = _table(spark, "requests", [_req(100, "owner", "sell", receipt_id="DWR-3", buyer_entity_id="E-OWN")])
+    request_stream.apply_batch(spark, requests, 0, str(tmp_path), t)
+    assert not os.path.exists(tmp_path / "dwr_receipts" / "v=0")
+    after = request_stream.ledger_state(spark, str(tmp_path))["dwr_receipts"].read(1).collect()
+    assert {r.receipt_id: r.status for r in after} == {f"DWR-{i}": "pending_sale" if i == 3 else "active" for i in range(5)}
