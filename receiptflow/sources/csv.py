@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.errors import AnalysisException
 
 from receiptflow.schemas import LEDGER_TABLES, REQUIRED_ACCOUNT_COLUMNS
-from receiptflow.sources.csv_rows import csv_rows
+from receiptflow.sources.csv_rows import csv_blocks, csv_rows, first_row
 from receiptflow.sources.tables import conform
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -57,15 +57,16 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame | None:
     """All columns of a headed CSV file (or folder of parts with equal headers) as text; None when
     the path is absent. A file without a header has no columns."""
     try:
-        rows = csv_rows(spark, path)
+        blocks = csv_blocks(spark, path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
-    heads = rows.where("block = 0 AND row = 0").orderBy("file").limit(1).collect()
-    if not heads:
+    rows = csv_rows(spark, path, blocks)
+    head = first_row(rows, blocks)
+    if head is None:
         return spark.createDataFrame([], T.StructType())
-    names = next(csv.reader([heads[0].text.lstrip("\ufeff")]))
+    names = next(csv.reader([head.lstrip("\ufeff")]))
     fields = ", ".join(f"`{name.replace('`', '``')}` STRING" for name in names)
     return rows.where("block > 0 OR row > 0").select(F.from_csv("text", fields, READ_OPTIONS).alias("r")).select("r.*")
 

@@ -3,14 +3,15 @@
 Where a line break ends a row depends on all quotes before it. Each block of a file is therefore
 first read under both assumptions, beginning inside quotes and outside; the answers of all blocks
 put in order (one small row a block) say which one holds. A second pass then cuts the blocks at true
-row ends. Only rows that run on into another block are put together across tasks.
+row ends. Only rows that run on into another block are put together across tasks, and only the blocks
+that hold pieces of such rows are cut again for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
 QUOTE, DELIMITER = '"', ","
 
@@ -45,17 +46,26 @@ def _lines(batches: Iterator) -> Iterator[tuple[tuple[str, int], str]]:
 
 def _block_ends(batches: Iterator) -> Iterator:
     """Per block: whether a value is open at its end if it begins outside and inside of quotes, and
-    whether, in the latter case, a row ends within it."""
+    whether, in the latter case, a row ends within it. A file's first block also tells the file's
+    first row, unless that runs on into the next block."""
     import pyarrow as pa
-    found: dict[tuple[str, int], list[bool]] = {}
+    found: dict[tuple[str, int], list] = {}
+    held: list[str] = []
     for key, line in _lines(batches):
-        state = found.setdefault(key, [False, True, False])
+        if key not in found:
+            found[key], held = [False, True, False, None], []
+        state = found[key]
         if QUOTE in line:
             state[0], state[1] = open_after(line, state[0]), open_after(line, state[1])
         state[2] |= not state[1]
-    columns = [list(c) for c in zip(*((*k, *v) for k, v in found.items()))] or [[]] * 5
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int64(), *[pa.bool_()] * 3))],
-                                     names=["file", "block", "outside", "inside", "ends"])
+        if key[1] == 0 and state[3] is None:
+            held.append(line)
+            if not state[0]:
+                state[3], held = "\n".join(held).rstrip("\r") or None, []
+    columns = [list(c) for c in zip(*((*k, *v) for k, v in found.items()))] or [[]] * 6
+    kinds = (pa.string(), pa.int64(), *[pa.bool_()] * 3, pa.string())
+    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                     names=["file", "block", "outside", "inside", "ends", "head"])
 
 
 def _first_blocks(blocks: list) -> dict[tuple[str, int], int | None]:
@@ -71,12 +81,36 @@ def _first_blocks(blocks: list) -> dict[tuple[str, int], int | None]:
     return found
 
 
-def csv_rows(spark: SparkSession, path: str) -> DataFrame:
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").select("_metadata.file_path", "_metadata.file_block_start", "value")
+
+
+def csv_blocks(spark: SparkSession, path: str) -> list[Row]:
+    """One small row for every block of the CSV files at `path`, as `_block_ends` finds them."""
+    return _read_lines(spark, path).mapInArrow(
+        _block_ends, "file string, block long, outside boolean, inside boolean, ends boolean, head string").collect()
+
+
+def first_row(rows: DataFrame, blocks: list[Row]) -> str | None:
+    """The text of the first row of the first file that has any."""
+    for b in sorted((b for b in blocks if b.block == 0), key=lambda b: b.file):
+        if b.head is not None:
+            return b.head
+        if b.outside:  # runs on into the next block
+            return rows.where((F.col("file") == b.file) & (F.col("block") == 0) & (F.col("row") == 0)).first().text
+    return None
+
+
+def csv_rows(spark: SparkSession, path: str, blocks: list[Row] | None = None) -> DataFrame:
     """(file, block, row, text): the text of every row of the CSV files at `path`. `row` counts a
-    block's rows from 0, so the first row of a file has block 0 and row 0. Empty lines are no rows."""
-    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "_metadata.file_block_start", "value")
-    ends = lines.mapInArrow(_block_ends, "file string, block long, outside boolean, inside boolean, ends boolean")
-    begun = spark.sparkContext.broadcast(_first_blocks(ends.collect()))
+    block's rows from 0, so the first row of a file has block 0 and row 0. Empty lines are no rows.
+    `blocks` are those of `csv_blocks`, if they are known already."""
+    lines = _read_lines(spark, path)
+    blocks = csv_blocks(spark, path) if blocks is None else blocks
+    first_blocks = _first_blocks(blocks)
+    shared = {b.block for b in blocks
+              if first_blocks[b.file, b.block] is not None or b.outside}  # may hold a piece of a row that runs on
+    begun = spark.sparkContext.broadcast(first_blocks)
 
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -110,10 +144,14 @@ def csv_rows(spark: SparkSession, path: str) -> DataFrame:
         if out:
             yield batch()
 
-    parts = lines.mapInArrow(cut, "file string, block long, row long, from long, text string")
-    whole = parts.where("from IS NULL").drop("from")
-    joined = parts.where("from IS NOT NULL").groupBy("file", "from").agg(
+    columns = "file string, block long, row long, from long, text string"
+    whole = lines.mapInArrow(cut, columns).where("from IS NULL").drop("from") \
+        .withColumn("text", F.regexp_replace("text", "\r$", ""))
+    if not shared:
+        return whole
+    pieces = lines.where(F.col("file_block_start").isin(*shared)).mapInArrow(cut, columns)
+    joined = pieces.where("from IS NOT NULL").groupBy("file", "from").agg(
         F.sort_array(F.collect_list(F.struct("block", "row", "text"))).alias("parts")).select(
         "file", F.col("from").alias("block"), F.get("parts", F.lit(0))["row"].alias("row"),
-        F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"))
-    return whole.unionByName(joined).withColumn("text", F.regexp_replace("text", "\r$", ""))
+        F.regexp_replace(F.array_join(F.transform("parts", lambda p: p["text"]), "\n"), "\r$", "").alias("text"))
+    return whole.unionByName(joined)

@@ -71,3 +71,32 @@ def test_one_file_is_cut_by_many_tasks(spark, ending):
             assert size != "1000b" or csv.csv_rows(spark, path).select("block").distinct().count() > 15
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_header_may_run_on_over_blocks(spark):
+    names = ["seq", "a long\nname " * 30, "note"]  # made up for the test
+    path = os.path.join(tempfile.mkdtemp(prefix="run-csv-"), "wide.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        python_csv.writer(f).writerows([names, *([i, "x", "y"] for i in range(20))])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "97b")
+        df = csv.read_csv_text(spark, path)
+        assert df.columns == names
+        assert sorted(int(r.seq) for r in df.collect()) == list(range(20))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_file_is_read_once_for_its_blocks_and_once_for_its_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-csv-"), "notes.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("seq,note\n" + "".join(f'{i},"two\nlines"\n' for i in range(50)))  # made up for the test
+    sc = spark.sparkContext
+    sc.setJobGroup("read-csv", "read one CSV file")
+    df = csv.read_csv_text(spark, path)
+    jobs = len(sc.statusTracker().getJobIdsForGroup("read-csv"))
+    rows = df.collect()
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs == 1 and len(sc.statusTracker().getJobIdsForGroup("read-csv")) == 2
+    assert {r.note for r in rows} == {"two\nlines"} and len(rows) == 50
