@@ -119,3 +119,18 @@ def test_printed_lines(spark):
     assert lines["R-1"][9:13] == ["x" * 90, "y", "Lot Details", "Product Type: ghee"]
     assert len(lines["R-1"]) == 22 and lines["R-1"][-1] == "Lot Status: active"
     assert lines["R-2"][3] == "Lot ID: " and lines["R-2"][9:] == [""]
+
+
+def test_pairs_of_platform_users_and_receipts_take_little_space(spark, tmp_path):
+    users, ids = 1501, 2500
+    accounts = spark.range(users).select(F.format_string("staff_%06d", "id").alias("username"), F.lit("platform").alias("role"),
+                                         F.lit(None).cast("string").alias("entity_id"), F.col("id").alias("seq"))
+    receipts = spark.range(ids).select(F.concat(F.lit("DWR-"), F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 20))
+                                       .alias("receipt_id"), F.lit("E-1").alias("owner_entity_id"), F.col("id").alias("seq"))
+    receipts = receipts.withColumn("receipt_id", F.when(F.col("seq") > 0, F.col("receipt_id")))
+    access.visible_receipts(accounts, receipts).write.parquet(str(tmp_path / "pairs"))
+    pairs = spark.read.parquet(str(tmp_path / "pairs"))
+    assert pairs.count() == users * ids
+    assert pairs.groupBy("username").agg(F.count_distinct(F.coalesce("receipt_id", F.lit("none"))).alias("n")) \
+        .where(F.col("n") == ids).count() == users
+    assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 0.5 * users * ids
